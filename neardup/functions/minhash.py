@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # MurmurHash3 x86 32-bit constants (Austin Appleby's public-domain algorithm).
 _C1 = np.uint32(0xCC9E2D51)
@@ -133,10 +134,27 @@ def shingle_ranges(data: np.ndarray, offsets: np.ndarray, valid: np.ndarray, k:
     return starts.astype(np.int64), (ends - starts).astype(np.int64), counts
 
 
+# Rows are signed in slices of about this many text bytes, bounding the index arrays.
+SLICE_BYTES = 8 << 20
+
+
 def signatures_of_array(texts: pa.Array, k: int, n: int, seed: int) -> pa.Array:
     """MinHash signatures (``list<int32>``) of an Arrow array of normalized texts."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    if len(texts) > 1 and int(sizes.sum()) > SLICE_BYTES:
+        ends = np.cumsum(sizes)
+        parts, lo = [], 0
+        while lo < len(texts):
+            hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] - sizes[lo] + SLICE_BYTES, side="right")))
+            parts.append(_signatures_of_slice(texts.slice(lo, hi - lo), k, n, seed))
+            lo = hi
+        return pa.concat_arrays(parts)
+    return _signatures_of_slice(texts, k, n, seed)
+
+
+def _signatures_of_slice(texts: pa.Array, k: int, n: int, seed: int) -> pa.Array:
     if pa.types.is_large_string(texts.type):
         off_type = np.int64
     else:

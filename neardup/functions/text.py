@@ -15,7 +15,7 @@ spaces gives the tokens, and a shingle of k tokens is one substring of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six separator characters, as a Java regex character class.
@@ -60,27 +60,41 @@ def token_count(text) -> Column:
         F.length(norm) - F.length(F.regexp_replace(norm, " ", "")) + 1).cast("long")
 
 
-def shingles_of_tokens(toks, k: int) -> Column:
-    """Word k-shingles of a token array, in order and with repeats.
+def shingle_pattern(k: int) -> str:
+    """Regex whose group 1 is the shingle starting at each token start of a normalized text.
 
-    T >= k tokens give the T - k + 1 runs of k consecutive tokens joined by one
-    space; 0 < T < k give one shingle of all tokens; T = 0 gives none.
+    A token starts at the beginning of the text or after a space; the
+    lookahead captures that token and the next k - 1, so matches overlap and
+    come out in order.  It finds nothing when fewer than k tokens remain.
     """
     if k < 1:
         raise ValueError("shingle length k must be at least 1")
-    t = _col(toks)
-    n = F.size(t)
-    runs = F.transform(F.sequence(F.lit(1), n - F.lit(k - 1)),
-                       lambda i: F.array_join(F.slice(t, i, k), " "))
-    return (F.when(t.isNull(), F.lit(None).cast("array<string>"))
-            .when(n >= k, runs)
-            .when(n > 0, F.array(F.array_join(t, " ")))
-            .otherwise(F.array().cast("array<string>")))
+    return "(?:^|(?<= ))(?=([^ ]*(?: [^ ]*){%d}))" % (k - 1)
+
+
+def shingles_of_normalized(norm, k: int) -> Column:
+    """Word k-shingles of a normalized text column (see ``normalized_text``).
+
+    T >= k tokens give the T - k + 1 runs of k consecutive tokens joined by one
+    space; 0 < T < k give one shingle of all tokens; no tokens (null) give none.
+    Built by one linear regex scan, inside generated code.
+    """
+    n = _col(norm)
+    runs = F.regexp_extract_all(n, F.lit(shingle_pattern(k)), 1)
+    return (F.when(n.isNull(), F.array().cast("array<string>"))
+            .when(F.size(runs) > 0, runs)
+            .otherwise(F.array(n)))
 
 
 def shingles(text, k: int) -> Column:
-    """Word k-shingles of a text column."""
-    return shingles_of_tokens(tokens(text), k)
+    """Word k-shingles of a text column, in order and with repeats; null for a null text."""
+    return F.when(_col(text).isNull(), F.lit(None).cast("array<string>")).otherwise(
+        shingles_of_normalized(normalized_text(text), k))
+
+
+def with_shingles(df: DataFrame, k: int, text_col: str = "text", out: str = "shingles") -> DataFrame:
+    """Add the word k-shingles of ``text_col`` as column ``out``."""
+    return df.withColumn(out, shingles(F.col(text_col), k))
 
 
 def shingle_count(text, k: int) -> Column:

@@ -37,9 +37,10 @@ def group_neighborhoods(groups: SignatureGroups, group_matches: DataFrame) -> Da
 
 def _expand_gid_sets(keyed: DataFrame, key: str, groups: SignatureGroups) -> DataFrame:
     """``(key, members)``: document members of each set of group ids."""
-    exploded = keyed.select(key, F.explode("gids").alias("gid"))
+    exploded = keyed.select(F.col(key).alias("_key"), F.explode("gids").alias("gid"))
     return (exploded.join(groups.members, "gid")
-            .groupBy(key).agg(F.array_sort(F.collect_list("doc_id")).alias("members")))
+            .groupBy("_key").agg(F.array_sort(F.collect_list("doc_id")).alias("members"))
+            .withColumnRenamed("_key", key))
 
 
 def document_neighborhoods(groups: SignatureGroups, group_matches: DataFrame) -> DataFrame:
