@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import functools
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
@@ -14,10 +12,6 @@ from neardup import params
 from neardup.functions import minhash
 from neardup.functions.text import normalized_text
 
-# Ship the numpy kernel with the UDF, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(minhash)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @functools.lru_cache(maxsize=None)
 def _signature_udf(k: int, n: int, seed: int):
