@@ -27,22 +27,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def collapsed_text(text) -> Column:
-    """The text with every separator run replaced by one space."""
-    return F.regexp_replace(_col(text), SEPARATOR_RUN, " ")
-
-
-def is_blank(text) -> Column:
-    """True for a non-empty text made of separators only (it has no tokens)."""
-    return collapsed_text(text) == F.lit(" ")
-
-
 def normalized_text(text) -> Column:
-    """Tokens joined by one space; null when the text is null or has no tokens."""
-    collapsed = collapsed_text(text)
-    trimmed = F.when(collapsed.endswith(" "),
-                     collapsed.substr(F.lit(1), F.length(collapsed) - 1)).otherwise(collapsed)
-    return F.when(collapsed == F.lit(" "), F.lit(None).cast("string")).otherwise(trimmed)
+    """Tokens joined by one space; null when the text is null or has no tokens.
+
+    Two regex passes: drop a trailing separator run (anchored at the very end
+    with ``\\z``, since ``$`` also matches before a final line terminator),
+    then collapse the remaining runs to one space.
+    """
+    t = _col(text)
+    stripped = F.regexp_replace(t, SEPARATOR_RUN + "\\z", "")
+    blank = (stripped == F.lit("")) & (t != F.lit(""))
+    return F.when(blank, F.lit(None).cast("string")).otherwise(F.regexp_replace(stripped, SEPARATOR_RUN, " "))
 
 
 def tokens(text) -> Column:
@@ -61,15 +56,19 @@ def token_count(text) -> Column:
 
 
 def shingle_pattern(k: int) -> str:
-    """Regex whose group 1 is the shingle starting at each token start of a normalized text.
+    """Regex whose group 1 is each shingle of a normalized text, in order.
 
     A token starts at the beginning of the text or after a space; the
-    lookahead captures that token and the next k - 1, so matches overlap and
-    come out in order.  It finds nothing when fewer than k tokens remain.
+    lookahead captures that token and the next k - 1, so matches overlap.
+    A text of fewer than k tokens is captured whole, once, at its start.
     """
     if k < 1:
         raise ValueError("shingle length k must be at least 1")
-    return "(?:^|(?<= ))(?=([^ ]*(?: [^ ]*){%d}))" % (k - 1)
+    full = "[^ ]*(?: [^ ]*){%d}" % (k - 1)
+    if k == 1:
+        return "(?:^|(?<= ))(?=(%s))" % full
+    short = "(?<![\\s\\S])[^ ]*(?: [^ ]*){0,%d}\\z" % (k - 2)
+    return "(?:^|(?<= ))(?=(%s|%s))" % (full, short)
 
 
 def shingles_of_normalized(norm, k: int) -> Column:
@@ -79,11 +78,8 @@ def shingles_of_normalized(norm, k: int) -> Column:
     space; 0 < T < k give one shingle of all tokens; no tokens (null) give none.
     Built by one linear regex scan, inside generated code.
     """
-    n = _col(norm)
-    runs = F.regexp_extract_all(n, F.lit(shingle_pattern(k)), 1)
-    return (F.when(n.isNull(), F.array().cast("array<string>"))
-            .when(F.size(runs) > 0, runs)
-            .otherwise(F.array(n)))
+    runs = F.regexp_extract_all(_col(norm), F.lit(shingle_pattern(k)), 1)
+    return F.coalesce(runs, F.array().cast("array<string>"))
 
 
 def shingles(text, k: int) -> Column:

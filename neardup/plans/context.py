@@ -22,8 +22,12 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current corpus of the article log in ``tables_dir``."""
-    return current_corpus(articles(spark, tables_dir))
+    """The current corpus of the article log in ``tables_dir``.
+
+    Persisted (memory, spilling to disk): jobs read it several times, and
+    recomputing it would shuffle the whole log again.
+    """
+    return current_corpus(articles(spark, tables_dir)).persist()
 
 
 def collections(spark: SparkSession, tables_dir: str) -> DataFrame:

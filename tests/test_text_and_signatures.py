@@ -51,7 +51,7 @@ def test_tokens_and_shingles(spark):
 
 def test_shingles_match_reference_on_random_texts(spark):
     rng = random.Random(7)
-    alphabet = ["a", "b", "ß", " ", "  ", "\t", "\n", "\x0b", "\r\n", "\xa0", "😀", "x"]
+    alphabet = ["a", "b", "ß", " ", "  ", "\t", "\n", "\x0b", "\r\n", "\xa0", "😀", "x", "\u2028", "\x85", "\x0c"]
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(300)]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     for k in (1, 2, 5):
