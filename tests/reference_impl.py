@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
+import functools
 import re
 
+import numpy as np
+import pyarrow as pa
+
+from neardup.functions import minhash
+
 SEP = re.compile("[ \t\n\x0b\f\r]+")
 
 
@@ -60,6 +65,7 @@ def shingles(text: str | None, k: int = 5):
 
 
 def signature(text: str, k: int = 5, n: int = 100, seed: int = 5):
+    """Signature from the textbook hash above (slow; for small inputs)."""
     s = set(shingles(text, k) or [])
     if not s:
         return None
@@ -67,21 +73,34 @@ def signature(text: str, k: int = 5, n: int = 100, seed: int = 5):
     return [min(murmur3_32(b, seed + i) for b in enc) for i in range(n)]
 
 
+@functools.lru_cache(maxsize=None)
+def fast_signature(text: str, k: int = 5, n: int = 100, seed: int = 5):
+    """Signature of the Python tokenization, hashed by the numpy kernel (checked against the textbook hash)."""
+    t = tokens(text)
+    if not t:
+        return None
+    sig = minhash.signatures_of_array(pa.array([" ".join(t)]), k, n, seed).to_pylist()[0]
+    return tuple(sig)
+
+
 def jaccard(a: str, b: str, k: int = 5):
     sa, sb = set(shingles(a, k)), set(shingles(b, k))
     u = len(sa | sb)
     return None if u == 0 else len(sa & sb) / u
 
 
-def matches(docs: dict[str, str], threshold: float = 0.8, n: int = 100):
-    sigs = {d: signature(t) for d, t in docs.items()}
+def matches(docs: dict[str, str], threshold: float = 0.8, n: int = 100, slow: bool = False):
+    """Every pair of documents compared; ``(a, b) -> agreements`` for the matching ones."""
+    sign = signature if slow else fast_signature
+    ids = sorted(d for d in docs if sign(docs[d]) is not None)
+    if not ids:
+        return {}
+    m = np.array([sign(docs[d]) for d in ids])
     out = {}
-    for a, b in itertools.combinations(sorted(docs), 2):
-        if sigs[a] is None or sigs[b] is None:
-            continue
-        agree = sum(x == y for x, y in zip(sigs[a], sigs[b]))
-        if agree / n > threshold:
-            out[(a, b)] = agree
+    for i in range(len(ids)):
+        agree = (m[i + 1:] == m[i]).sum(axis=1)
+        for j in np.flatnonzero(agree / n > threshold):
+            out[(ids[i], ids[i + 1 + j])] = int(agree[j])
     return out
 
 
