@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neardup import params
@@ -58,7 +58,7 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     repeats are then grouped by the text itself.
     """
     d = docs.select(F.col(id_col).alias("doc_id"), tx.normalized_text(F.col(text_col)).alias("norm"))
-    d = d.withColumn("h", F.xxhash64("norm"))
+    d = d.withColumn("h", F.xxhash64("norm")).persist()
     per_hash = d.groupBy("h").agg(F.count("*").alias("c"), F.min("doc_id").alias("first"))
     single = per_hash.where(F.col("c") == 1).select("h", F.col("first").alias("gid"))
     lone = d.join(single, "h").select("doc_id", "gid", "norm", F.lit(1).cast("long").alias("n_docs"))
@@ -84,17 +84,18 @@ def similar_set_pairs(sets: DataFrame, threshold: float, inclusive: bool = False
     ``sets`` holds ``(id, sset)``; empty sets never pair.
     """
     s = sets.where(F.size("sset") > 0).select("id", "sset", F.size("sset").alias("len"))
-    tokens = s.select("id", F.explode("sset").alias("term"))
+    tokens = s.select("id", "len", F.explode("sset").alias("term")).withColumn("h", F.xxhash64("term"))
     freq = tokens.groupBy("term").agg(F.count("*").alias("df"))
-    ordered = (tokens.join(freq, "term")
-               .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "term"))).alias("o")))
-    prefixed = (ordered.join(s.select("id", "len"), "id")
-                .select("id", "len", F.slice(F.col("o"), 1, _prefix_length(F.col("len"), threshold))
-                        .alias("p")))
-    pt = prefixed.select("id", "len", F.explode("p.term").alias("term"))
+    # Global order: rarest first, ties by hash and then by the shingle itself.
+    order = Window.partitionBy("id").orderBy("df", "h", "term")
+    pt = (tokens.join(freq, "term").withColumn("pos", F.row_number().over(order))
+          .where(F.col("pos") <= _prefix_length(F.col("len"), threshold))
+          .select("id", "len", "h"))
     lo = max(threshold - EPS, 0.0)
-    cand = (pt.select(F.col("id").alias("a"), F.col("len").alias("la"), "term")
-            .join(pt.select(F.col("id").alias("b"), F.col("len").alias("lb"), "term"), "term")
+    # Joined on the 64-bit hash of the prefix shingle: a collision only adds a
+    # candidate, and every candidate is verified on the exact sets below.
+    cand = (pt.select(F.col("id").alias("a"), F.col("len").alias("la"), "h")
+            .join(pt.select(F.col("id").alias("b"), F.col("len").alias("lb"), "h"), "h")
             .where((F.col("a") < F.col("b"))
                    & (F.least("la", "lb").cast("double") >= F.lit(lo) * F.greatest("la", "lb")))
             .select("a", "b").distinct())
