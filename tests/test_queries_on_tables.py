@@ -116,3 +116,28 @@ def test_report_laws(spark, tables, corpus):
     assert len(fit) == 101 and len({r.tp + r.fn for r in fit}) == 1
     stats_rows = collections.collection_corpus_stats(spark, tables).collect()
     assert sum(r.n_docs for r in stats_rows) == len(corpus)
+
+
+def test_distinct_estimates(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from neardup.operators import vocabulary as vc
+    from neardup.plans import context, vocabulary
+    for scale in ("sf0.001", "sf0.01"):
+        folder = os.path.join(data_dir, scale)
+        exact = vc.shingle_rows(context.corpus(spark, folder)).select("term").distinct().count()
+        est = vocabulary.approx_distinct_shingles(spark, folder).collect()[0].estimate
+        if exact < 1000:
+            assert est == exact
+        assert abs(est - exact) <= 0.02 * exact
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = vocabulary.approx_distinct_unigrams(spark, folder).collect()
+    docs = context.corpus(spark, folder)
+    from neardup.functions import text as tx
+    per = {r[0]: r[1] for r in docs.select("collection", F.explode(tx.tokens("text")).alias("t"))
+           .groupBy("collection").agg(F.count_distinct("t")).collect()}
+    for r in rows:
+        if r.scope == "collection":
+            assert abs(r.estimate - per[r.collection]) <= 0.02 * per[r.collection]
+            if per[r.collection] < 1000:
+                assert r.estimate == per[r.collection]
