@@ -1,6 +1,6 @@
 """Default parameters and the LSH band layout.
 
-The defaults are those of the original clustering jobs: 5-word shingles,
+The defaults: 5-word shingles,
 100-value signatures whose hash seeds start at 5, 20 bands, and a match when
 signatures agree in a share of positions strictly above 0.8.
 """

@@ -12,7 +12,7 @@ from neardup.operators import validation as vd
 from neardup.operators.components import component_labels
 from neardup.operators.signatures import minhash_signatures, signature_groups
 from neardup.plans.context import matching
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def chain_corpus():

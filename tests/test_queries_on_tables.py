@@ -6,7 +6,7 @@ import os
 import pytest
 
 from neardup.plans import clustering, collections, duplicates, ingest, judgements, streams, validation
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

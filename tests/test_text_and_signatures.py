@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from neardup.functions import minhash
 from neardup.functions import text as tx
 from neardup.operators.signatures import minhash_signatures
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 # Tokens and 5-shingles of small texts with separators at the edges and inside.
 TOKEN_CASES = [
@@ -49,7 +49,7 @@ def test_tokens_and_shingles(spark):
     assert rows[-1].t is None and rows[-1].s is None
 
 
-def test_shingles_match_reference_on_random_texts(spark):
+def test_shingles_match_python_on_random_texts(spark):
     rng = random.Random(7)
     alphabet = ["a", "b", "ß", " ", "  ", "\t", "\n", "\x0b", "\r\n", "\xa0", "😀", "x", "\u2028", "\x85", "\x0c"]
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(300)]
