@@ -63,7 +63,7 @@ def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     return (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt")
             .option("recursiveFileLookup", "false").load(source_dir)
-            .select("path", "modificationTime", "length", "content")
+            .select(F.regexp_replace("path", "^file:", "").alias("path"), "modificationTime", "length", "content")
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
