@@ -141,3 +141,109 @@ def test_distinct_estimates(spark, data_dir):
             assert abs(r.estimate - per[r.collection]) <= 0.02 * per[r.collection]
             if per[r.collection] < 1000:
                 assert r.estimate == per[r.collection]
+
+
+def _collections(spark, tables):
+    return {r.doc_id: r.collection for r in clustering.current_corpus(spark, tables).collect()}
+
+
+def test_nearest_neighbors(spark, tables, corpus):
+    sigs = {d: ref.fast_signature(t) for d, t in corpus.items()}
+    signed = sorted(d for d in corpus if sigs[d] is not None)
+    expected = {}
+    for d in signed:
+        cands = []
+        for e in signed:
+            if e == d:
+                continue
+            s = sum(x == y for x, y in zip(sigs[d], sigs[e])) / 100
+            if s >= 0.5:
+                cands.append((-s, e))
+        for rank, (neg, e) in enumerate(sorted(cands)[:5], start=1):
+            expected[(d, e)] = (rank, -neg)
+    got = {(r.doc_id, r.neighbor_id): (r.rank, r.similarity)
+           for r in duplicates.document_nearest_neighbors(spark, tables).collect()}
+    assert got == expected
+
+
+def test_collection_reports(spark, tables, corpus):
+    coll = _collections(spark, tables)
+    pairs = ref.matches(corpus)
+    matrix = {}
+    for a, b in pairs:
+        ca, cb = coll[a], coll[b]
+        if ca is not None and cb is not None:
+            key = (min(ca, cb), max(ca, cb))
+            matrix[key] = matrix.get(key, 0) + 1
+    got = {(r.collection_a, r.collection_b): r.n_pairs
+           for r in duplicates.collection_pair_matrix(spark, tables).collect()}
+    assert got == matrix
+    partners = {d: set() for d in corpus}
+    for a, b in pairs:
+        partners[a].add(b)
+        partners[b].add(a)
+    rates = {}
+    for d, c in coll.items():
+        n, m, e = rates.get(c, (0, 0, 0))
+        elsewhere = c is not None and any(coll[p] is not None and coll[p] != c for p in partners[d])
+        rates[c] = (n + 1, m + bool(partners[d]), e + elsewhere)
+    got = {r.collection: (r.n_docs, r.n_matched, r.n_matched_elsewhere)
+           for r in duplicates.collection_duplicate_rates(spark, tables).collect()}
+    assert got == rates
+
+
+def test_incoming_matches_and_error_histogram(spark, tables, corpus):
+    packed = {r.doc_id: r.text for r in ingest.pack_text_corpus(spark, tables).collect()}
+    expected = {}
+    for f, ft in packed.items():
+        fs = ref.fast_signature(ft)
+        if fs is None:
+            continue
+        for d, t in corpus.items():
+            ds = ref.fast_signature(t)
+            if d == f or ds is None:
+                continue
+            a = sum(x == y for x, y in zip(fs, ds))
+            if a > 80:
+                expected[(f, d)] = a / 100
+    got = {(r.file_id, r.doc_id): r.similarity for r in ingest.match_incoming_files(spark, tables).collect()}
+    assert got == expected
+    from fractions import Fraction
+    from neardup.plans import validation
+    rows = validation.jaccard_pair_similarity(spark, tables).collect()
+    hist = {}
+    for r in rows:
+        if r.jaccard is None:
+            continue
+        err = Fraction(round(r.estimate * 100), 100) - Fraction(r.n_common, r.n_union)
+        b = (20 * err).__floor__() / 20
+        n, m = hist.get(b, (0, 0))
+        hist[b] = (n + 1, m + (r.estimate > 0.8))
+    got = {r.bucket: (r.n_pairs, r.n_matched) for r in duplicates.estimate_error_histogram(spark, tables).collect()}
+    assert got == hist
+
+
+def test_version_changes(spark, tables):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(os.path.join(tables, "articles.parquet")).to_pylist()
+    versions = {}
+    for r in rows:
+        if r["text"] is not None:
+            versions.setdefault(r["doc_id"], set()).add((r["ingested_at"], r["text"]))
+    expected = {}
+    for d, vs in versions.items():
+        ordered = sorted(vs)
+        for (t0, x0), (t1, x1) in zip(ordered, ordered[1:]):
+            s0, s1 = ref.fast_signature(x0), ref.fast_signature(x1)
+            est = None if s0 is None or s1 is None else sum(a == b for a, b in zip(s0, s1)) / 100
+            expected[(d, t0.timestamp(), t1.timestamp())] = (ref.jaccard(x0, x1), est)
+    got = {}
+    for r in collections.version_change_similarity(spark, tables).collect():
+        import datetime as dt
+        key = (r.doc_id, r.from_ingested_at.replace(tzinfo=dt.timezone.utc).timestamp(),
+               r.to_ingested_at.replace(tzinfo=dt.timezone.utc).timestamp())
+        got[key] = (r.jaccard, r.estimate)
+    assert got.keys() == expected.keys()
+    for k, (j, e) in expected.items():
+        assert got[k][1] == e
+        assert (got[k][0] is None) == (j is None) and (j is None or got[k][0] == pytest.approx(j))
