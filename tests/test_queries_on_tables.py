@@ -247,3 +247,41 @@ def test_version_changes(spark, tables):
     for k, (j, e) in expected.items():
         assert got[k][1] == e
         assert (got[k][0] is None) == (j is None) and (j is None or got[k][0] == pytest.approx(j))
+
+
+def test_dedup_gate_and_alerts_follow_arrival_order(spark, tables):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(os.path.join(tables, "articles.parquet")).to_pylist()
+    arrivals = sorted({(r["ingested_at"], r["doc_id"], r["text"]) for r in rows if r["text"] is not None})
+    admitted, gate, alerts = [], {}, {}
+    for t0, doc, text in arrivals:
+        s = ref.fast_signature(text)
+        blocker = None
+        if s is not None:
+            for t1, d1, s1 in admitted:
+                if d1 != doc and s1 is not None and sum(a == b for a, b in zip(s, s1)) > 80:
+                    blocker = d1
+                    break
+            for t1, d1, x1 in arrivals:
+                s1 = ref.fast_signature(x1)
+                if t1 < t0 and d1 != doc and s1 is not None:
+                    agree = sum(a == b for a, b in zip(s, s1))
+                    if agree > 80:
+                        key = (doc, t0.timestamp())
+                        cand = (t1.timestamp(), d1, agree / 100)
+                        if key not in alerts or cand[:2] < alerts[key][:2]:
+                            alerts[key] = cand
+                        break
+        if blocker is None:
+            admitted.append((t0, doc, s))
+        gate[(doc, t0.timestamp())] = (blocker is None, blocker)
+    import datetime as dt
+
+    def ts(v):
+        return v.replace(tzinfo=dt.timezone.utc).timestamp()
+    got = {(r.doc_id, ts(r.ingested_at)): (r.admitted, r.blocked_by)
+           for r in streams.streaming_dedup_gate(spark, tables).collect()}
+    assert got == gate
+    got_alerts = {(r.doc_id, ts(r.ingested_at)): (ts(r.first_match_ingested_at), r.first_match_doc_id, r.similarity)
+                  for r in streams.streaming_duplicate_alerts(spark, tables).collect()}
+    assert got_alerts == alerts
