@@ -8,8 +8,9 @@ the sequence, sparse ones near its start.
 
 Documents with the same set of shingles are one node.  Candidates become links
 only after their full sets are compared, and candidates whose documents are
-connected already need no comparison.  What the neighbours leave unconnected is
-then compared throughout its region, so a crowd of copies hides no link.
+connected already need no comparison.  In a crowd of near copies a document may
+stand between others that are just too different from it, so those still apart
+from their neighbours are compared with many more of them.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ MIN_PREFIX = 3
 REACH = 3
 
 # Rounds in which each group tries one link; the links that remain open are then all tried.
-ROUNDS = 3
-# Estimated similarity below which a pair within a region isn't compared; four standard errors under the limit.
-MIN_ESTIMATE = 0.70
+ROUNDS = 2
+# Neighbours on each side that documents of another group are compared with at the end, and the trees they must meet in.
+WIDE_REACH = 64
+WIDE_TREES = 3
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**32, (2, TREES * DEPTH), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
@@ -101,38 +103,42 @@ def _sketches(n: int):
     return arrow_udf(sketch, "struct<n_shingles:long,print_a:long,print_b:long,orders:binary>").asNondeterministic()
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most REACH apart that share a tree and a prefix; rows come sorted by both."""
-    kept = None
-    for batch in batches:
-        table = batch if kept is None else pa.concat_batches([kept, batch])
-        kept = table.slice(max(0, len(table) - REACH))
-        if not len(table):
-            continue
-        tree, node = table["tree"].to_numpy(), table["node"].to_numpy()
-        size = table["n_shingles"].to_numpy()
-        order = np.frombuffer(b"".join(table["order"].to_pylist()), dtype=np.uint16).reshape(-1, DEPTH)
-        for step in range(1, REACH + 1):
-            a, b = slice(None, -step), slice(step, None)
-            # Sets of too different sizes can't be similar enough.
-            alike = 100 * np.minimum(size[a], size[b]) >= PERCENT * np.maximum(size[a], size[b])
-            near = np.flatnonzero((tree[a] == tree[b]) & alike
-                                  & (order[a][:, :MIN_PREFIX] == order[b][:, :MIN_PREFIX]).all(axis=1))
-            one, two = node[near], node[near + step]
-            yield pa.record_batch([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
+def _neighbours(reach: int):
+    """Pairs of rows of different groups, at most ``reach`` apart, that share a tree and a prefix; rows come sorted."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            table = batch if kept is None else pa.concat_batches([kept, batch])
+            old = len(table) - len(batch)
+            kept = table.slice(max(0, len(table) - reach))
+            tree, node, group, size = (table[c].to_numpy() for c in ("tree", "node", "group", "n_shingles"))
+            order = np.frombuffer(b"".join(table["order"].to_pylist()), dtype=np.uint16).reshape(-1, DEPTH)
+            prefix = order[:, :MIN_PREFIX].astype(np.int64) @ np.array([1 << 32, 1 << 16, 1]) + (tree.astype(np.int64) << 48)
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for step in range(1, min(reach, len(table) - 1) + 1):
+                a, b = slice(max(0, old - step), -step), slice(max(old, step), None)
+                # Sets of too different sizes can't be similar enough.
+                alike = 100 * np.minimum(size[a], size[b]) >= PERCENT * np.maximum(size[a], size[b])
+                near = (prefix[a] == prefix[b]) & (group[a] != group[b]) & alike
+                found.append(np.sort([node[a][near], node[b][near]], axis=0))
+            pairs = np.concatenate(found, axis=1)
+            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return find
 
 
 def _tree_rows(nodes: DataFrame) -> DataFrame:
-    """A row ``tree, order, node, n_shingles`` for each node and tree."""
-    trees = nodes.select("node", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "orders")
+    """A row ``tree, order, node, group, n_shingles`` for each node and tree."""
+    trees = nodes.select("node", "group", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "orders")
     width = 2 * DEPTH
-    return trees.select("tree", F.expr(f"substring(orders, tree * {width} + 1, {width})").alias("order"), "node", "n_shingles")
+    return trees.select("tree", F.expr(f"substring(orders, tree * {width} + 1, {width})").alias("order"), "node", "group", "n_shingles")
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of neighbouring nodes over all trees."""
+def candidates(nodes: DataFrame, reach: int = REACH) -> DataFrame:
+    """Pairs ``a < b`` of neighbouring nodes of different groups, with the number of ``trees`` they meet in."""
     ordered = _tree_rows(nodes).repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
-    return ordered.mapInArrow(_neighbours, "a long, b long").distinct()
+    return ordered.mapInArrow(_neighbours(reach), "a long, b long").groupBy("a", "b").agg(F.count("*").alias("trees"))
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
@@ -162,40 +168,15 @@ def _with_groups(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
     return found.where("group_a <> group_b").select("a", "b", "group_a", "group_b")
 
 
-def _regional_pairs(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of different groups that share a prefix in some tree, other than within a region's largest group."""
-    width, shared = 2 * DEPTH, 2 * MIN_PREFIX
-    grouped = nodes.join(groups, "node", "left").select(
-        "node", "n_shingles", "orders", F.coalesce("label", "node").alias("group"),
-        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    rows = grouped.withColumn("prefix", F.expr(f"substring(orders, tree * {width} + 1, {shared})"))
-    sizes = rows.groupBy("tree", "prefix", "group").count()
-    largest = sizes.groupBy("tree", "prefix").agg(F.max_by("group", F.struct("count", "group")).alias("largest"),
-                                                  F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    crowded = rows.join(largest, ["tree", "prefix"])
-    rest = crowded.where("group <> largest").select(
-        "tree", "prefix", F.col("node").alias("b"), F.col("group").alias("other"),
-        F.col("n_shingles").alias("other_size"), F.col("orders").alias("other_orders"))
-    alike = (100 * F.least("n_shingles", "other_size") >= PERCENT * F.greatest("n_shingles", "other_size"))
-    pairs = crowded.join(rest, ["tree", "prefix"]).where((F.col("group") != F.col("other")) & alike)
-
-    def estimate(one: pa.Array, two: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint16).reshape(-1, TREES * DEPTH) for c in (one, two))
-        return pa.array((x == y).mean(axis=1))
-
-    near = pairs.where(arrow_udf(estimate, "double")("orders", "other_orders") >= MIN_ESTIMATE)
-    return near.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-
-
 def _sets(n: int):
     def shingles(column: pa.Array) -> pa.Array:
         parts = []
         for part in spans.slices(column):
             hashes, edges = shingle_sets(spans.texts_of(part), n)
-            parts.append(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+            parts.append(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return arrow_udf(shingles, "array<long>")
+    return arrow_udf(shingles, "array<int>")
 
 
 def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
@@ -211,8 +192,8 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str
     sketches = _write(texts.select("id", _sketches(shingle_words)("text").alias("s")).select("id", "s.*"), "sketches")
     same = ["print_a", "print_b", "n_shingles"]
     nodes = _write(sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(
-        F.min("id").alias("node"), F.first("orders").alias("orders")), "nodes")
-    pairs = _write(candidates(nodes), "candidates")
+        F.min("id").alias("node"), F.first("orders").alias("orders")).withColumn("group", F.col("node")), "nodes")
+    pairs = _write(candidates(nodes).select("a", "b"), "candidates")
     # Sets are kept for the documents that share a prefix with any other one.
     prefixes = _tree_rows(nodes).withColumn("prefix", F.substring("order", 1, 2 * MIN_PREFIX))
     crowded = prefixes.groupBy("tree", "prefix").count().where("count > 1")
@@ -232,7 +213,9 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str
         links = found if links is None else links.union(found)
         groups = component_labels(links).select(F.col("node"), "label")
         open_pairs = between.select("a", "b").join(chosen, ["a", "b"], "left_anti")
-    rest = _write(_regional_pairs(nodes, groups).join(pairs, ["a", "b"], "left_anti"), "regional-pairs")
+    grouped = nodes.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("label", "node"))
+    apart = candidates(grouped, WIDE_REACH).where(F.col("trees") >= WIDE_TREES).select("a", "b")
+    rest = _write(apart.join(pairs, ["a", "b"], "left_anti"), "wider-pairs")
     links = links.union(_write(confirmed(rest, sets), "links"))
     groups = component_labels(links)
     labels = nodes.join(groups, "node", "left").select(*same, F.coalesce("label", "node").alias("component"))
