@@ -2,8 +2,9 @@
 
 All documents form one cell.  Every cell is split at the weighted median of its
 widest dimension, weighted by bytes, until there are as many cells as shards.
-The median is found digit by digit: 16 bits of the value at a time are summed
-up in at most 65,536 groups, so no step sorts a cell or holds it in one task.
+The median is found digit by digit: a cell's range is cut into 65,536 steps whose
+bytes are summed up, and only the step that holds the median is cut further, by
+text and then by document. So no cell is sorted or held in one task.
 
 The dimensions follow from the text alone, so equal texts share a shard, unless
 a group of them is so large that shards would become uneven.
@@ -26,50 +27,51 @@ WHOLE_GROUP_SHARE = 0.005
 _DIGIT = 1 << 16
 
 
-def _digits(value: Column) -> list[Column]:
-    """The value, then the text, then the document, each as two 16-bit digits."""
-    document = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
-    return [d for v in (value, F.col("text_crc32"), document) for d in (F.shiftright(v, 16), v.bitwiseAND(F.lit(_DIGIT - 1)))]
-
-
 def _choice(cell: Column, options: dict[int, Column], default: Column) -> Column:
     return reduce(lambda found, kv: F.when(cell == kv[0], kv[1]).otherwise(found), options.items(), default)
 
 
-def _widest(rows: DataFrame, cell: Column) -> dict[int, str]:
-    """For each cell, the dimension that spans the largest share of its range over all documents."""
-    ends = rows.groupBy(cell.alias("cell")).agg(*[f(d).alias(f"{n}_{d}") for d in DIMENSIONS for n, f in (("low", F.min), ("high", F.max))]).collect()
-    span = {d: max(1, max(r[f"high_{d}"] for r in ends) - min(r[f"low_{d}"] for r in ends)) for d in DIMENSIONS} if ends else {}
-    return {r.cell: max(DIMENSIONS, key=lambda d: (r[f"high_{d}"] - r[f"low_{d}"]) / span[d]) for r in ends}
+def _cells(rows: DataFrame, cell: Column) -> dict[int, tuple[Column, int]]:
+    """For each cell its first digit, a step along its widest dimension, and its bytes.
+
+    The widest dimension spans the largest share of its range over all documents.
+    """
+    ends = [f(d).alias(f"{n}_{d}") for d in DIMENSIONS for n, f in (("low", F.min), ("high", F.max))]
+    found = rows.groupBy(cell.alias("cell")).agg(F.sum("size").alias("bytes"), *ends).collect()
+    span = {d: max(1, max(r[f"high_{d}"] for r in found) - min(r[f"low_{d}"] for r in found)) for d in DIMENSIONS if found}
+    out = {}
+    for r in found:
+        widest = max(DIMENSIONS, key=lambda d: (r[f"high_{d}"] - r[f"low_{d}"]) / span[d])
+        low, width = r[f"low_{widest}"], r[f"high_{widest}"] - r[f"low_{widest}"] + 1
+        out[r.cell] = F.floor((F.col(widest) - low) * _DIGIT / width), r.bytes
+    return out
 
 
 def _split(rows: DataFrame, cell: Column, tolerance: float) -> Column:
     """Is a row beyond the weighted median of its cell?"""
-    widest = _widest(rows, cell)
-    if not widest:
+    cells = _cells(rows, cell)
+    if not cells:
         return F.lit(False)
-    digits = _digits(_choice(cell, {c: F.col(d) for c, d in widest.items()}, F.lit(0).cast("long")))
-    prefix: dict[int, list[int]] = {c: [] for c in widest}
-    below = dict.fromkeys(widest, 0)
-    half: dict[int, float] = {}
+    document = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    digits = [_choice(cell, {c: step for c, (step, _) in cells.items()}, F.lit(0).cast("long"))]
+    digits += [d for v in (F.col("text_crc32"), document) for d in (F.shiftright(v, 16), v.bitwiseAND(F.lit(_DIGIT - 1)))]
+    prefix: dict[int, list[int]] = {c: [] for c in cells}
+    below = dict.fromkeys(cells, 0)
     beyond: dict[int, Column] = {}
     for depth, digit in enumerate(digits):
         at_cut = [(cell == c) & reduce(Column.__and__, [d == p for d, p in zip(digits, prefix[c])], F.lit(True))
                   for c in prefix if c not in beyond]
         sums = rows.where(reduce(Column.__or__, at_cut)).groupBy(cell.alias("cell"), digit.alias("digit")).agg(F.sum("size").alias("size"))
-        order = Window.partitionBy("cell").orderBy("digit")
-        running = sums.withColumn("upto", F.sum("size").over(order)).withColumn("all", F.sum("size").over(Window.partitionBy("cell")))
-        if not half:
-            half = {r.cell: r["all"] / 2 for r in running.select("cell", "all").distinct().collect()}
-        wanted = _choice(F.col("cell"), {c: F.lit(half[c] - below[c]) for c in half}, F.lit(0.0))
+        running = sums.withColumn("upto", F.sum("size").over(Window.partitionBy("cell").orderBy("digit")))
+        wanted = _choice(F.col("cell"), {c: F.lit(size / 2 - below[c]) for c, (_, size) in cells.items()}, F.lit(0.0))
         for r in running.where(F.col("upto") >= wanted).groupBy("cell").agg(F.min(F.struct("digit", "size", "upto")).alias("m")).select("cell", "m.*").collect():
-            c = r.cell
+            c, half = r.cell, cells[r.cell][1] / 2
             prefix[c].append(r.digit)
             before, after = below[c] + r.upto - r.size, below[c] + r.upto
-            # Digits 0 to 3 end with whole groups of equal texts.
-            if depth == len(digits) - 1 or (depth >= 3 and r.size <= tolerance):
+            # Only the last two digits part equal texts.
+            if depth == len(digits) - 1 or r.size <= tolerance:
                 cut, place = F.struct(*[F.lit(p) for p in prefix[c]]), F.struct(*digits[: depth + 1])
-                beyond[c] = place > cut if after - half[c] <= half[c] - before else place >= cut
+                beyond[c] = place > cut if after - half <= half - before else place >= cut
             below[c] = before
         if len(beyond) == len(prefix):
             break
