@@ -94,11 +94,13 @@ def shard(docs: DataFrame, levels: int = LEVELS, id_col: str = "doc_id", text_co
     rows = spark.read.parquet(path)
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     tolerance = WHOLE_GROUP_SHARE * total / 2**levels
-    cell = F.lit(0)
-    for _ in range(levels):
-        cell = cell * 2 + _split(rows, cell, tolerance).cast("int")
+    rows = rows.withColumn("cell", F.lit(0))
+    for _ in range(levels):  # written each time, since a plan that nests all cuts would outgrow the data
+        path = scratch_path(spark, "cells")
+        rows.withColumn("cell", F.col("cell") * 2 + _split(rows, F.col("cell"), tolerance).cast("int")).write.parquet(path)
+        rows = spark.read.parquet(path)
     # The row number holds the task that wrote the row: slots count within a task, after those of earlier tasks.
-    placed = rows.withColumns({"shard": cell.cast("int"), "task": F.shiftright("row", 33)})
+    placed = rows.withColumns({"shard": F.col("cell"), "task": F.shiftright("row", 33)})
     parts = placed.groupBy("shard", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ahead = parts.select("shard", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead"))

@@ -28,7 +28,7 @@ from neardup.plans.context import read_table
 TOXIC_SCORE = 0.7
 SPAN_PROBABILITY = 0.5
 # Labelled documents that the field is trained on: clean ones and toxic ones.
-TRAINING_ROWS = {0: 4500, 1: 1500}
+TRAINING_ROWS = {0: 3000, 1: 1200}
 _BITS = 16
 _PREFIX_BYTES = 5
 _BLOCK = 128
