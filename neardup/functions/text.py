@@ -30,12 +30,11 @@ def _col(c) -> Column:
 def normalized_text(text) -> Column:
     """Tokens joined by one space; null when the text is null or has no tokens.
 
-    Two regex passes: drop a trailing separator run (anchored at the very end
-    with ``\\z``, since ``$`` also matches before a final line terminator),
-    then collapse the remaining runs to one space.
+    Trailing separators are trimmed (a pattern anchored at the end would rescan
+    every inner run), then the remaining runs collapse to one space.
     """
     t = _col(text)
-    stripped = F.regexp_replace(t, SEPARATOR_RUN + "\\z", "")
+    stripped = F.rtrim(t, F.lit(" \t\n\x0b\f\r"))
     blank = (stripped == F.lit("")) & (t != F.lit(""))
     return F.when(blank, F.lit(None).cast("string")).otherwise(F.regexp_replace(stripped, SEPARATOR_RUN, " "))
 

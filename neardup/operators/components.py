@@ -43,7 +43,7 @@ def _fingerprint(e: DataFrame):
     return row["n"], row["h"]
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for every node with an edge: label is its component's least node.
 
     ``edges`` holds ``(a, b)`` pairs; direction and repeats do not matter.
@@ -51,14 +51,9 @@ def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = _undirected(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))).checkpoint()
-    last = _fingerprint(e)
-    for _ in range(max_rounds):
+    last, now = None, _fingerprint(e)
+    while now != last:
         e = _small_star(_large_star(e)).checkpoint()
-        now = _fingerprint(e)
-        if now == last:
-            break
-        last = now
-    else:
-        raise RuntimeError("connected components did not converge")
+        last, now = now, _fingerprint(e)
     return (e.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("mv"))
             .select("node", F.least("node", "mv").alias("label")))

@@ -1,13 +1,14 @@
-"""Runnable jobs: read the inputs, print the job's figures and write its outputs.
+"""Runnable jobs: read the inputs, write the outputs and return the job's figures.
 
-Each job takes paths as arguments and returns a dict of the figures it
-printed.  Run one from the command line with
-``python -m neardup.plans.jobs <job> [arguments]``.
+Run one from the command line with ``python -m neardup.plans.jobs <job>
+[arguments]``; it prints the figures as one JSON object.  Jobs read the corpus
+from an article log or, with ``--packed``, from the records that ``pack`` wrote.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +25,16 @@ from neardup.sources import clusterfiles, files
 from neardup.sources.corpus import current_corpus, read_articles
 
 
-def _corpus(spark: SparkSession, articles_path: str) -> DataFrame:
-    return current_corpus(read_articles(spark, articles_path)).persist()
+def _corpus(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """``doc_id`` and ``text`` (and more, from an article log) of every current document."""
+    return (files.read_packed(spark, path) if packed else current_corpus(read_articles(spark, path))).persist()
 
 
-def lsh_clusters_job(spark: SparkSession, k: int, n: int, bands: int, articles_path: str,
-                     output: str) -> dict:
+def lsh_clusters_job(spark: SparkSession, k: int, n: int, bands: int, corpus_path: str,
+                     output: str, packed: bool = False) -> dict:
     """Cluster the current corpus with banded LSH and write the cluster file."""
     layout = params.band_layout(n, bands)
-    print(f"Dividing {n}-value signatures into {layout.actual_bands} bands of {layout.rows_per_band} rows "
-          f"({bands} requested)")
-    print(f"Threshold: ~{layout.approx_threshold}")
-    m = context.matching(_corpus(spark, articles_path), k, n, bands=bands)
+    m = context.matching(_corpus(spark, corpus_path, packed), k, n, bands=bands)
     cand = lsh.group_candidates(m.groups, bands)
     inside = m.groups.groups.agg(F.sum(F.col("n_docs") * (F.col("n_docs") - 1) / 2)).collect()[0][0] or 0
     sizes = m.groups.groups.select("gid", "n_docs")
@@ -43,47 +42,43 @@ def lsh_clusters_job(spark: SparkSession, k: int, n: int, bands: int, articles_p
               .join(sizes.withColumnRenamed("gid", "b").withColumnRenamed("n_docs", "nb"), "b")
               .agg(F.sum(F.col("na") * F.col("nb"))).collect()[0][0] or 0)
     compared = int(inside + across)
-    print(f"Number of comparisons: {compared}")
     clusters = cl.cluster_set(m.groups, m.matches).members()
     clusterfiles.write_cluster_file(clusters, output)
     return {"rows_per_band": layout.rows_per_band, "actual_bands": layout.actual_bands,
             "approx_threshold": layout.approx_threshold, "n_pairs": compared}
 
 
-def brute_force_clusters_job(spark: SparkSession, articles_path: str, output: str) -> dict:
+def brute_force_clusters_job(spark: SparkSession, corpus_path: str, output: str, packed: bool = False) -> dict:
     """Cluster the current corpus over every pair (lossless banding) and write the cluster file."""
-    m = context.matching(_corpus(spark, articles_path))
+    m = context.matching(_corpus(spark, corpus_path, packed))
     signed = m.groups.groups.agg(F.sum("n_docs")).collect()[0][0] or 0
     compared = signed * (signed - 1) // 2
-    print(f"Number of comparisons: {compared}")
     clusterfiles.write_cluster_file(cl.cluster_set(m.groups, m.matches).members(), output)
     return {"n_pairs": compared}
 
 
-def unigram_counter_job(spark: SparkSession, articles_path: str, output: str) -> dict:
+def unigram_counter_job(spark: SparkSession, corpus_path: str, output: str, packed: bool = False) -> dict:
     """Count distinct tokens and write the vocabulary, one term per line."""
-    counts = vc.term_counts(vc.token_rows(_corpus(spark, articles_path))).persist()
+    counts = vc.term_counts(vc.token_rows(_corpus(spark, corpus_path, packed))).persist()
     n_terms = counts.count()
-    print(f"Number of distinct unigrams: {n_terms}")
     clusterfiles.write_vocabulary(counts, output)
     return {"n_terms": n_terms}
 
 
-def shingle_counter_job(spark: SparkSession, k: int, articles_path: str, output: str) -> dict:
+def shingle_counter_job(spark: SparkSession, k: int, corpus_path: str, output: str, packed: bool = False) -> dict:
     """Count distinct k-shingles and write the shingle vocabulary, one shingle per line."""
-    counts = vc.term_counts(vc.shingle_rows(_corpus(spark, articles_path), k)).persist()
+    counts = vc.term_counts(vc.shingle_rows(_corpus(spark, corpus_path, packed), k)).persist()
     n_terms = counts.count()
-    print(f"Number of distinct {k}-shingles: {n_terms}")
     clusterfiles.write_vocabulary(counts, output)
     return {"n_terms": n_terms}
 
 
-def validate_clusters_job(spark: SparkSession, k: int, articles_path: str, cluster_file: str,
-                          output: str) -> dict:
+def validate_clusters_job(spark: SparkSession, k: int, corpus_path: str, cluster_file: str,
+                          output: str, packed: bool = False) -> dict:
     """Check a cluster file against exact Jaccard; write valid, invalid and set-aside lists."""
-    docs = _corpus(spark, articles_path).select("doc_id", "text")
+    docs = _corpus(spark, corpus_path, packed).select("doc_id", "text")
     lines = spark.read.text(cluster_file).withColumnRenamed("value", "line").withColumn("run_id", F.lit(""))
-    sets = vd.with_unknown(clusterfiles.cluster_sets(lines).select("run_id", "members"), docs, ["run_id"]).persist()
+    sets = vd.with_unknown(clusterfiles.cluster_sets(lines).select("run_id", "members"), docs).persist()
     aside = sets.where(F.size("unknown") > 0)
     verdicts = vd.cluster_verdicts(sets.where(F.size("unknown") == 0).select("run_id", "members"),
                                    docs, ["run_id"], k).persist()
@@ -95,9 +90,6 @@ def validate_clusters_job(spark: SparkSession, k: int, articles_path: str, clust
     n_valid = verdicts.where("valid").count()
     n_invalid = verdicts.where("NOT valid").count()
     n_aside = aside.count()
-    print(f"Valid clusters: {n_valid}")
-    print(f"Invalid clusters: {n_invalid}")
-    print(f"Clusters set aside for unknown ids: {n_aside}")
     return {"n_valid": n_valid, "n_invalid": n_invalid, "n_set_aside": n_aside}
 
 
@@ -105,8 +97,6 @@ def pack_job(spark: SparkSession, source_dir: str, output: str) -> dict:
     """Pack the ``.txt`` files of a directory into key/text records."""
     listing = files.read_file_listing(spark, source_dir)
     counts = files.pack_counts(listing, source_dir).collect()[0]
-    print(f"Text files found: {counts['n_found']}")
-    print(f"Undecodable files dropped: {counts['n_dropped'] or 0}")
     files.write_packed(files.pack_files(listing, source_dir), output)
     return {"n_found": counts["n_found"], "n_dropped": counts["n_dropped"] or 0}
 
@@ -117,7 +107,6 @@ def merge_job(spark: SparkSession, articles_path: str, packed: DataFrame, output
     merged = merge_into_corpus(corpus, packed).persist()
     replaced = merged.where(F.col("source") == "incoming").join(corpus.select("doc_id"), "doc_id", "left_semi").count()
     inserted = merged.where(F.col("source") == "incoming").count() - replaced
-    print(f"Inserted: {inserted}, replaced: {replaced}")
     merged.write.mode("overwrite").parquet(output)
     return {"inserted": inserted, "replaced": replaced}
 
@@ -132,56 +121,31 @@ def deduplicate_job(spark: SparkSession, articles_path: str, output: str) -> dic
     dropped = groups.where(F.col("doc_id") != F.col("group_id")).select("doc_id", F.col("group_id").alias("kept_id"))
     dropped.write.mode("overwrite").parquet(f"{output}/dropped")
     n = dropped.count()
-    print(f"Documents dropped: {n}")
     return {"n_dropped": n}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="neardup.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
-    p = sub.add_parser("lsh-clusters")
-    p.add_argument("k", type=int)
-    p.add_argument("n", type=int)
-    p.add_argument("bands", type=int)
-    p.add_argument("articles")
-    p.add_argument("output")
-    p = sub.add_parser("brute-force-clusters")
-    p.add_argument("articles")
-    p.add_argument("output")
-    p = sub.add_parser("unigram-counter")
-    p.add_argument("articles")
-    p.add_argument("output")
-    p = sub.add_parser("shingle-counter")
-    p.add_argument("k", type=int)
-    p.add_argument("articles")
-    p.add_argument("output")
-    p = sub.add_parser("validate-clusters")
-    p.add_argument("k", type=int)
-    p.add_argument("articles")
-    p.add_argument("cluster_file")
-    p.add_argument("output")
-    p = sub.add_parser("pack")
-    p.add_argument("source_dir")
-    p.add_argument("output")
-    p = sub.add_parser("deduplicate")
-    p.add_argument("articles")
-    p.add_argument("output")
-    a = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"neardup {a.job}").getOrCreate()
-    if a.job == "lsh-clusters":
-        lsh_clusters_job(spark, a.k, a.n, a.bands, a.articles, a.output)
-    elif a.job == "brute-force-clusters":
-        brute_force_clusters_job(spark, a.articles, a.output)
-    elif a.job == "unigram-counter":
-        unigram_counter_job(spark, a.articles, a.output)
-    elif a.job == "shingle-counter":
-        shingle_counter_job(spark, a.k, a.articles, a.output)
-    elif a.job == "validate-clusters":
-        validate_clusters_job(spark, a.k, a.articles, a.cluster_file, a.output)
-    elif a.job == "pack":
-        pack_job(spark, a.source_dir, a.output)
-    elif a.job == "deduplicate":
-        deduplicate_job(spark, a.articles, a.output)
+    jobs = {
+        "lsh-clusters": (lsh_clusters_job, ["k", "n", "bands", "corpus_path", "output"]),
+        "brute-force-clusters": (brute_force_clusters_job, ["corpus_path", "output"]),
+        "unigram-counter": (unigram_counter_job, ["corpus_path", "output"]),
+        "shingle-counter": (shingle_counter_job, ["k", "corpus_path", "output"]),
+        "validate-clusters": (validate_clusters_job, ["k", "corpus_path", "cluster_file", "output"]),
+        "pack": (pack_job, ["source_dir", "output"]),
+        "deduplicate": (deduplicate_job, ["articles_path", "output"]),
+    }
+    for name, (_, arguments) in jobs.items():
+        p = sub.add_parser(name)
+        for argument in arguments:
+            p.add_argument(argument, type=int if argument in ("k", "n", "bands") else str)
+        if "corpus_path" in arguments:
+            p.add_argument("--packed", action="store_true")
+    chosen = vars(parser.parse_args(argv))
+    name = chosen.pop("job")
+    spark = SparkSession.builder.appName(f"neardup {name}").getOrCreate()
+    print(json.dumps(jobs[name][0](spark, **chosen)))
 
 
 if __name__ == "__main__":

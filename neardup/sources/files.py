@@ -58,12 +58,15 @@ def pack_counts(listing: DataFrame, source_dir: str) -> DataFrame:
 def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """``(path, modification_time, length, content)`` of the ``.txt`` files of a real directory.
 
+    ``path`` is the file's name under ``source_dir`` as given, so relative
+    folders and ones without a scheme work too.
+
     Spark's file source skips names starting with ``_`` or ``.``, and reads
     no subfolders here.
     """
     return (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt")
             .option("recursiveFileLookup", "false").load(source_dir)
-            .select(F.regexp_replace("path", "^file:", "").alias("path"), "modificationTime", "length", "content")
+            .select(F.concat(F.lit(source_dir.rstrip("/") + "/"), file_name("path")).alias("path"), "modificationTime", "length", "content")
             .withColumnRenamed("modificationTime", "modification_time"))
 
 

@@ -57,3 +57,19 @@ def test_pack_job_on_a_directory(spark, tmp_path):
     assert figures == {"n_found": 4, "n_dropped": 1}
     got = {r.doc_id: r.text for r in files.read_packed(spark, out).collect()}
     assert got == {"a.txt": "one\r\ntwo\n", "b c.txt": "spaced name", "bom.txt": "\ufeffmarked"}
+
+
+def test_packed_records_cluster_and_validate(spark, tmp_path):
+    src = tmp_path / "texts"
+    src.mkdir()
+    words = [f"w{i}" for i in range(120)]
+    for name, text in (("a", words), ("b", words[:-1] + ["end"]), ("c", words[::-1])):
+        (src / f"{name}.txt").write_text(" ".join(text))
+    packed, clusters = str(tmp_path / "packed"), str(tmp_path / "clusters")
+    listing = files.read_file_listing(spark, str(src))
+    assert {r.path for r in listing.collect()} == {f"{src}/{n}.txt" for n in "abc"}
+    assert jobs.pack_job(spark, f"file:{src}/", packed)["n_found"] == 3
+    jobs.lsh_clusters_job(spark, 5, 100, 20, packed, clusters, packed=True)
+    assert sorted(r.value for r in spark.read.text(clusters).collect()) == ["a.txt b.txt", "c.txt"]
+    found = jobs.validate_clusters_job(spark, 5, packed, clusters, str(tmp_path / "verdicts"), packed=True)
+    assert found == {"n_valid": 2, "n_invalid": 0, "n_set_aside": 0}
