@@ -7,10 +7,11 @@ their common prefix is beyond a minimum: crowded regions are told apart deep in
 the sequence, sparse ones near its start.
 
 Documents with the same set of shingles are one node.  Candidates become links
-only after their full sets are compared, and candidates whose documents are
-connected already need no comparison.  In a crowd of near copies a document may
-stand between others that are just too different from it, so those still apart
-from their neighbours are compared with many more of them.
+only after their full sets are compared.  In a crowd of near copies a document
+may stand between others that are just too different from it.  Where such
+regions hold several groups, their documents are therefore compared with
+hundreds of neighbours by sketches of their sets, and the full sets decide for
+those whose sketches allow a link.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -38,11 +39,13 @@ MIN_PREFIX = 3
 # Neighbours on each side that a document is compared with in each tree.
 REACH = 3
 
-# Rounds in which each group tries one link; the links that remain open are then all tried.
-ROUNDS = 2
-# Neighbours on each side that documents of another group are compared with at the end, and the trees they must meet in.
-WIDE_REACH = 64
-WIDE_TREES = 3
+# In crowded regions: neighbours on each side that a document of another group is compared with, trees in which that
+# happens, and bytes of a set's sketch.
+WIDE_REACH = 512
+WIDE_TREES = 6
+SKETCH_BYTES = 512
+# Standard errors by which a sketch may understate the similarity of two linked sets.
+SKETCH_ERRORS = 4
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**32, (2, TREES * DEPTH), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
@@ -103,42 +106,116 @@ def _sketches(n: int):
     return arrow_udf(sketch, "struct<n_shingles:long,print_a:long,print_b:long,orders:binary>").asNondeterministic()
 
 
-def _neighbours(reach: int):
-    """Pairs of rows of different groups, at most ``reach`` apart, that share a tree and a prefix; rows come sorted."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            table = batch if kept is None else pa.concat_batches([kept, batch])
-            old = len(table) - len(batch)
-            kept = table.slice(max(0, len(table) - reach))
-            tree, node, group, size = (table[c].to_numpy() for c in ("tree", "node", "group", "n_shingles"))
-            order = np.frombuffer(b"".join(table["order"].to_pylist()), dtype=np.uint16).reshape(-1, DEPTH)
-            prefix = order[:, :MIN_PREFIX].astype(np.int64) @ np.array([1 << 32, 1 << 16, 1]) + (tree.astype(np.int64) << 48)
-            found = [np.zeros((2, 0), dtype=np.int64)]
-            for step in range(1, min(reach, len(table) - 1) + 1):
-                a, b = slice(max(0, old - step), -step), slice(max(old, step), None)
-                # Sets of too different sizes can't be similar enough.
-                alike = 100 * np.minimum(size[a], size[b]) >= PERCENT * np.maximum(size[a], size[b])
-                near = (prefix[a] == prefix[b]) & (group[a] != group[b]) & alike
-                found.append(np.sort([node[a][near], node[b][near]], axis=0))
-            pairs = np.concatenate(found, axis=1)
-            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    return find
-
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows at most ``REACH`` apart that share a tree and a prefix; rows come sorted."""
+    kept = None
+    for batch in batches:
+        table = batch if kept is None else pa.concat_batches([kept, batch])
+        old = len(table) - len(batch)
+        kept = table.slice(max(0, len(table) - REACH))
+        tree, node, size = (table[c].to_numpy() for c in ("tree", "node", "n_shingles"))
+        order = np.frombuffer(b"".join(table["order"].to_pylist()), dtype=np.uint16).reshape(-1, DEPTH)
+        prefix = order[:, :MIN_PREFIX].astype(np.int64) @ np.array([1 << 32, 1 << 16, 1]) + (tree.astype(np.int64) << 48)
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for step in range(1, min(REACH, len(table) - 1) + 1):
+            a, b = slice(max(0, old - step), -step), slice(max(old, step), None)
+            near = (prefix[a] == prefix[b]) & _sizes_allow(size[a], size[b])
+            found.append(np.sort([node[a][near], node[b][near]], axis=0))
+        pairs = np.concatenate(found, axis=1)
+        yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def _sizes_allow(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sets of too different sizes can't be similar enough."""
+    return 100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b)
+
+
+def _tree_rows(nodes: DataFrame, trees: int = TREES) -> DataFrame:
+    """A row ``tree, order, prefix, node, n_shingles`` for each node and tree, with the node's other columns."""
+    rows = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    rows = rows.withColumn("order", F.expr(f"substring(orders, tree * {2 * DEPTH} + 1, {2 * DEPTH})")).drop("orders")
+    return rows.withColumn("prefix", F.substring("order", 1, 2 * MIN_PREFIX))
+
+
+def candidates(nodes: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of nodes that are close neighbours in a tree."""
+    rows = _tree_rows(nodes).select("tree", "order", "node", "n_shingles")
+    ordered = rows.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
+    return ordered.mapInArrow(_neighbours, "a long, b long").distinct()
+
+
+def set_sketches(column: pa.Array) -> pa.Array:
+    """Of each set, a byte for each of ``SKETCH_BYTES`` bins: 0 if empty, else a code of its least hash."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    owner = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
+    hashes = spans.mix(column.flatten().to_numpy().view(np.uint32).astype(np.uint64))
+    place = owner * SKETCH_BYTES + (hashes >> np.uint64(40)).astype(np.int64) % SKETCH_BYTES
+    least = np.full(len(column) * SKETCH_BYTES, 2**32, dtype=np.uint64)
+    np.minimum.at(least, place, hashes & np.uint64(2**32 - 1))
+    codes = np.where(least < 2**32, least % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
+    offsets = pa.array(np.arange(len(column) + 1, dtype=np.int32) * SKETCH_BYTES)
+    return pa.Array.from_buffers(pa.binary(), len(column), [None, offsets.buffers()[1], pa.py_buffer(codes.tobytes())])
+
+
+def sketches_allow(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+    """Could the set of sketch ``one`` be linked with those of the sketches ``others``?
+
+    The share of equal bins estimates the similarity. Its error falls with the
+    number of filled bins and vanishes when every shingle has a bin of its own.
+    """
+    at = np.flatnonzero(one)
+    there = others[:, at]
+    filled = len(at) + np.count_nonzero(others, axis=1) - np.count_nonzero(there, axis=1)
+    similar = np.count_nonzero(there == one[at], axis=1) / filled
+    least = PERCENT / 100
+    union = (size + sizes) / (1 + least)
+    error = np.sqrt(least * (1 - least) / filled * np.clip(1 - filled / union, 1 / filled, 1))
+    return similar >= least - SKETCH_ERRORS * error
 
-def _tree_rows(nodes: DataFrame) -> DataFrame:
-    """A row ``tree, order, node, group, n_shingles`` for each node and tree."""
-    trees = nodes.select("node", "group", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "orders")
-    width = 2 * DEPTH
-    return trees.select("tree", F.expr(f"substring(orders, tree * {width} + 1, {width})").alias("order"), "node", "group", "n_shingles")
 
+def _across_groups(block: pa.Table) -> pa.Table:
+    """Pairs of different groups in one block of neighbours whose sketches allow a link.
 
-def candidates(nodes: DataFrame, reach: int = REACH) -> DataFrame:
-    """Pairs ``a < b`` of neighbouring nodes of different groups, with the number of ``trees`` they meet in."""
-    ordered = _tree_rows(nodes).repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
-    return ordered.mapInArrow(_neighbours(reach), "a long, b long").groupBy("a", "b").agg(F.count("*").alias("trees"))
+    A block holds ``WIDE_REACH`` rows of its own and those of the next block.
+    """
+    block = block.combine_chunks()
+    node, group, size, own = (block[c].to_numpy() for c in ("node", "group", "n_shingles", "own"))
+    region = np.unique(block["region"].to_numpy(), return_inverse=True)[1]
+    sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH_BYTES)
+    place = np.arange(len(node))
+    found = [np.zeros((2, 0), dtype=np.int64)]
+    for i in np.flatnonzero(own):
+        others = np.flatnonzero((region == region[i]) & (group != group[i]) & (~own | (place > i)) & _sizes_allow(size, size[i]))
+        if len(others):
+            others = others[sketches_allow(sketch[i], sketch[others], size[i], size[others])]
+            found.append(np.sort([np.full(len(others), node[i]), node[others]], axis=0))
+    pairs = np.concatenate(found, axis=1)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
+
+
+def crowded_candidates(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of different groups within ``WIDE_REACH`` of each other in a region of several groups."""
+    rows = _tree_rows(nodes, WIDE_TREES)
+    regions = rows.groupBy("tree", "prefix").agg(
+        F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+    # In smaller regions, close neighbours are all there are.
+    regions = regions.where((F.col("n") > REACH + 1) & (F.col("least") < F.col("most")))
+    rows = rows.join(regions, ["tree", "prefix"], "left_semi")
+    ordered = rows.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
+    # The id holds the partition and, in its lower 33 bits, the place there.
+    placed = _write(ordered.select("node", "group", "n_shingles", F.xxhash64("tree", "prefix").alias("region"),
+                                   F.monotonically_increasing_id().alias("id")), "crowded")
+    part = F.shiftright("id", 33)
+    before = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))  # a row for each partition
+    block = F.floor((F.col("before") + F.col("id").bitwiseAND(2**33 - 1)) / WIDE_REACH)
+    ranked = placed.withColumn("part", part).join(F.broadcast(before), "part").withColumn("block", block)
+    sketched = sets.join(placed.select("node").distinct(), "node", "left_semi").select(
+        "node", arrow_udf(set_sketches, "binary")("shingles").alias("sketch"))
+    blocks = ranked.join(sketched, "node").withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
+    blocks = blocks.select(F.when(F.col("own"), F.col("block")).otherwise(F.col("block") - 1).alias("block"),
+                           "own", "region", "node", "group", "n_shingles", "sketch")
+    return blocks.groupBy("block").applyInArrow(_across_groups, "a long, b long").distinct()
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
@@ -157,17 +234,6 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * shared >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _with_groups(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs between different groups, with the group of each side."""
-    if groups is None:
-        return pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
-    found = pairs
-    for side in "ab":
-        of = groups.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
-        found = found.join(of, side, "left").withColumn(f"group_{side}", F.coalesce(f"label_{side}", side))
-    return found.where("group_a <> group_b").select("a", "b", "group_a", "group_b")
-
-
 def _sets(n: int):
     def shingles(column: pa.Array) -> pa.Array:
         parts = []
@@ -192,31 +258,20 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str
     sketches = _write(texts.select("id", _sketches(shingle_words)("text").alias("s")).select("id", "s.*"), "sketches")
     same = ["print_a", "print_b", "n_shingles"]
     nodes = _write(sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(
-        F.min("id").alias("node"), F.first("orders").alias("orders")).withColumn("group", F.col("node")), "nodes")
-    pairs = _write(candidates(nodes).select("a", "b"), "candidates")
+        F.min("id").alias("node"), F.first("orders").alias("orders")), "nodes")
+    pairs = _write(candidates(nodes), "candidates")
     # Sets are kept for the documents that share a prefix with any other one.
-    prefixes = _tree_rows(nodes).withColumn("prefix", F.substring("order", 1, 2 * MIN_PREFIX))
+    prefixes = _tree_rows(nodes)
     crowded = prefixes.groupBy("tree", "prefix").count().where("count > 1")
     shared = prefixes.join(crowded, ["tree", "prefix"], "left_semi")
     involved = texts.join(shared.select("node").distinct(), F.col("id") == F.col("node"), "left_semi")
     sets = _write(involved.dropDuplicates(["id"]).select(
         F.col("id").alias("node"), _sets(shingle_words)("text").alias("shingles")), "shingle-sets")
-    links, groups, open_pairs = None, None, pairs
-    for turn in range(ROUNDS + 1):
-        between = _write(_with_groups(open_pairs, groups), "open-pairs")
-        chosen = between
-        if turn < ROUNDS:  # every group tries its link to the first of the groups around it
-            low, high = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
-            chosen = between.groupBy(high.alias("high")).agg(F.min(F.struct(low.alias("low"), "a", "b")).alias("p")).select("p.a", "p.b")
-        chosen = _write(chosen.select("a", "b"), "tried-pairs")
-        found = _write(confirmed(chosen, sets), "links")
-        links = found if links is None else links.union(found)
-        groups = component_labels(links).select(F.col("node"), "label")
-        open_pairs = between.select("a", "b").join(chosen, ["a", "b"], "left_anti")
-    grouped = nodes.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("label", "node"))
-    apart = candidates(grouped, WIDE_REACH).where(F.col("trees") >= WIDE_TREES).select("a", "b")
-    rest = _write(apart.join(pairs, ["a", "b"], "left_anti"), "wider-pairs")
-    links = links.union(_write(confirmed(rest, sets), "links"))
+    links = _write(confirmed(pairs, sets), "links")
+    groups = component_labels(links)
+    grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("label", "node")).drop("label")
+    rest = _write(crowded_candidates(grouped, sets).join(pairs, ["a", "b"], "left_anti"), "wider-pairs")
+    links = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).union(_write(confirmed(rest, sets), "links"))
     groups = component_labels(links)
     labels = nodes.join(groups, "node", "left").select(*same, F.coalesce("label", "node").alias("component"))
     found = sketches.join(labels, same, "left")

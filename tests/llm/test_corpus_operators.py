@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from neardup.llm import near_duplicates, packing, sharding, vector_search
@@ -43,6 +44,43 @@ def test_components_equal_brute_force(spark):
     assert near_duplicates.components(docs.where("false")).count() == 0
 
 
+def test_sketches_rule_out_no_similar_sets():
+    r = np.random.default_rng(8)
+    for size in (3, 40, 300, 5000):
+        base = r.integers(-2**31, 2**31, size, dtype=np.int64).astype(np.int32)
+        copies = [base]
+        for changed in range(60):  # each copy has at least 85% of all shingles in common with the first
+            copy = base.copy()
+            places = r.choice(size, int(size * 0.08 * changed / 60), replace=False)
+            copy[places] = r.integers(-2**31, 2**31, len(places))
+            copies.append(copy)
+        others = [r.integers(-2**31, 2**31, size, dtype=np.int64).astype(np.int32) for _ in range(20)]
+        column = near_duplicates.set_sketches(pa.array([*copies, *others], pa.list_(pa.int32())))
+        sketches = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+        allowed = near_duplicates.sketches_allow(sketches[0], sketches, size, np.full(len(column), size))
+        assert allowed[:61].all() and not allowed[61:].any()
+
+
+def test_crowd_of_near_copies_is_linked_as_by_brute_force(spark):
+    r = random.Random(9)
+    words = [f"w{i}" for i in range(5000)]
+    base, texts = r.choices(words, k=120), []
+    for _ in range(250):
+        copy = list(base)
+        for place in r.sample(range(120), r.choice([1, 2, 3, 4, 5])):
+            copy[place] = r.choice(words)
+        texts.append(copy)
+    sets = [{tuple(t[i: i + 3]) for i in range(118)} for t in texts]
+    component = list(range(250))
+    for a, b in itertools.combinations(range(250), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            old, new = max(component[a], component[b]), min(component[a], component[b])
+            component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {row.id: row.component_id for row in near_duplicates.components(docs).collect()}
+    assert [found[i] for i in range(250)] == component
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     texts = _texts() + ["long text " * 400]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
