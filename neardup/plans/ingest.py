@@ -58,15 +58,15 @@ def ingest_and_cluster(spark: SparkSession, tables_dir: str, k: int = params.K)
     return vd.cluster_verdicts(clusters, merged, [], k).select("members", "valid", "valid_any", "valid_all")
 
 
-def match_incoming_files(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
-    """``(file_id, doc_id, similarity)``: incoming files that nearly duplicate stored documents.
+def match_files(packed: DataFrame, corpus: DataFrame, k: int = params.K) -> DataFrame:
+    """``(file_id, doc_id, similarity)``: packed files that nearly duplicate stored documents.
 
     Both sides are grouped by signature and joined on lossless bands; a file
     is never matched to the stored document of the same name.
     """
     n, threshold = params.N, params.THRESHOLD
-    fg = signature_groups(minhash_signatures(pack_text_corpus(spark, tables_dir), k), n)
-    cg = signature_groups(minhash_signatures(context.corpus(spark, tables_dir), k), n)
+    fg = signature_groups(minhash_signatures(packed, k), n)
+    cg = signature_groups(minhash_signatures(corpus, k), n)
     left = fg.groups.select(F.col("gid").alias("id"), "signature")
     right = cg.groups.select(F.col("gid").alias("id"), "signature")
     pairs = lsh.bucket_pairs(left, right, n, params.lossless_bands(n, threshold))
@@ -78,6 +78,36 @@ def match_incoming_files(spark: SparkSession, tables_dir: str, k: int = params.K
     return out.select("file_id", "doc_id", lsh.similarity_of("agreements", n))
 
 
+def match_incoming_files(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
+    """``(file_id, doc_id, similarity)``: incoming files that nearly duplicate stored documents."""
+    return match_files(pack_text_corpus(spark, tables_dir), context.corpus(spark, tables_dir), k)
+
+
+def audit_files(listing: DataFrame, corpus: DataFrame, source_dir: str) -> DataFrame:
+    """``(path, outcome, duplicate_of)`` of every file of a listing, before it is merged into the corpus.
+
+    A file is ``skipped`` by folder or name, ``undecodable``, or packed: then it
+    is ``new``, or its name is stored with an ``unchanged`` text or one that is
+    ``replaced``. ``duplicate_of`` names the most similar other document, if
+    one nearly duplicates the file.
+    """
+    taken = files.decode_files(files.taken_files(listing.select("path", "content"), source_dir))
+    matches = match_files(taken.where("valid").select("doc_id", "text"), corpus)
+    best = matches.groupBy(F.col("file_id").alias("doc_id")).agg(
+        F.min(F.struct(-F.col("similarity"), F.col("doc_id").alias("id"))).getField("id").alias("duplicate_of"))
+    stored = corpus.select("doc_id", F.col("text").alias("stored"))
+    outcome = (F.when(~F.col("valid"), "undecodable").when(F.col("stored").isNull(), "new")
+               .when(F.col("text") == F.col("stored"), "unchanged").otherwise("replaced"))
+    packed = taken.join(stored, "doc_id", "left").join(best, "doc_id", "left").select(
+        "path", outcome.alias("outcome"), "duplicate_of")
+    return listing.select("path").join(packed, "path", "left").fillna("skipped", ["outcome"])
+
+
+def incoming_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(path, outcome, duplicate_of)``: what a merge would do with each incoming file."""
+    return audit_files(_listing(spark, tables_dir), context.corpus(spark, tables_dir), INCOMING_DIR)
+
+
 def export_packed_corpus(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the current corpus as packed key/text records and return the records read back.
 

@@ -20,7 +20,7 @@ from neardup.operators import lsh
 from neardup.operators import validation as vd
 from neardup.operators import vocabulary as vc
 from neardup.plans import context, duplicates
-from neardup.plans.ingest import merge_into_corpus
+from neardup.plans.ingest import audit_files, merge_into_corpus
 from neardup.sources import clusterfiles, files
 from neardup.sources.corpus import current_corpus, read_articles
 
@@ -101,6 +101,13 @@ def pack_job(spark: SparkSession, source_dir: str, output: str) -> dict:
     return {"n_found": counts["n_found"], "n_dropped": counts["n_dropped"] or 0}
 
 
+def audit_job(spark: SparkSession, source_dir: str, articles_path: str, output: str) -> dict:
+    """Write what a merge would do with each ``.txt`` file of a directory; the figures are files by outcome."""
+    audit = audit_files(files.read_file_listing(spark, source_dir), _corpus(spark, articles_path), source_dir)
+    audit.write.mode("overwrite").parquet(output)
+    return {r["outcome"]: r["count"] for r in spark.read.parquet(output).groupBy("outcome").count().collect()}
+
+
 def merge_job(spark: SparkSession, articles_path: str, packed: DataFrame, output: str) -> dict:
     """Upsert packed files (``doc_id, text, modification_time``) into the corpus; write the merged table."""
     corpus = _corpus(spark, articles_path)
@@ -134,6 +141,7 @@ def main(argv: list[str] | None = None) -> None:
         "shingle-counter": (shingle_counter_job, ["k", "corpus_path", "output"]),
         "validate-clusters": (validate_clusters_job, ["k", "corpus_path", "cluster_file", "output"]),
         "pack": (pack_job, ["source_dir", "output"]),
+        "audit": (audit_job, ["source_dir", "articles_path", "output"]),
         "deduplicate": (deduplicate_job, ["articles_path", "output"]),
     }
     for name, (_, arguments) in jobs.items():
