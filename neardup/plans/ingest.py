@@ -58,6 +58,28 @@ def ingest_and_cluster(spark: SparkSession, tables_dir: str, k: int = params.K)
     return vd.cluster_verdicts(clusters, merged, [], k).select("members", "valid", "valid_any", "valid_all")
 
 
+def changed_clusters(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(members, change, n_members)``: the clusters found in one of two clusterings only, ``removed`` or ``added``."""
+    both = before.select("members", F.lit("removed").alias("change")).union(after.select("members", F.lit("added")))
+    once = both.groupBy("members").agg(F.count("*").alias("n"), F.first("change").alias("change")).where("n = 1")
+    return once.select("members", "change", F.size("members").cast("long").alias("n_members"))
+
+
+def with_changes(clusters: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(members)``: a stored clustering brought up to date."""
+    kept = clusters.select("members").join(changes.where("change = 'removed'"), "members", "left_anti")
+    return kept.union(changes.where("change = 'added'").select("members"))
+
+
+def cluster_changes_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(members, change, n_members)``: clusters that merging the incoming files adds or removes."""
+    corpus = context.corpus(spark, tables_dir)
+    before, after = (context.matching(docs.select("doc_id", "text"), bands=params.BANDS)
+                     for docs in (corpus, merge_into_corpus(corpus, packed_files(spark, tables_dir))))
+    return changed_clusters(cluster_set(before.groups, before.matches).members(),
+                            cluster_set(after.groups, after.matches).members())
+
+
 def match_files(packed: DataFrame, corpus: DataFrame, k: int = params.K) -> DataFrame:
     """``(file_id, doc_id, similarity)``: packed files that nearly duplicate stored documents.
 

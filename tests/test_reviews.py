@@ -85,3 +85,13 @@ def test_every_incoming_file_is_accounted_for(spark, tables, corpus):
         packed = outcome in ("new", "unchanged", "replaced")
         expected[f["path"]] = (outcome, best[name][1] if packed and name in best else None)
     assert {r.path: (r.outcome, r.duplicate_of) for r in ingest.incoming_file_audit(spark, tables).collect()} == expected
+
+
+def test_changes_bring_stored_clusters_up_to_date(spark, tables):
+    stored = clustering.lsh_clusters(spark, tables).persist()
+    changes = ingest.cluster_changes_after_ingest(spark, tables).persist()
+    old = {tuple(r.members) for r in stored.collect()}
+    new = {tuple(r.members) for r in ingest.ingest_and_cluster(spark, tables).collect()}
+    assert {(tuple(r.members), r.change, r.n_members) for r in changes.collect()} == \
+        {(m, "removed", len(m)) for m in old - new} | {(m, "added", len(m)) for m in new - old}
+    assert sorted(tuple(r.members) for r in ingest.with_changes(stored, changes).collect()) == sorted(new)
