@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from neardup.plans import clustering, duplicates, ingest, reviews
+from neardup.plans import clustering, duplicates, ingest, jobs, reviews
 from tests import brute_force as ref
 
 
@@ -95,3 +95,17 @@ def test_changes_bring_stored_clusters_up_to_date(spark, tables):
     assert {(tuple(r.members), r.change, r.n_members) for r in changes.collect()} == \
         {(m, "removed", len(m)) for m in old - new} | {(m, "added", len(m)) for m in new - old}
     assert sorted(tuple(r.members) for r in ingest.with_changes(stored, changes).collect()) == sorted(new)
+
+
+def test_audit_job_counts_files_by_outcome(spark, tmp_path):
+    folder, log = tmp_path / "incoming", str(tmp_path / "articles")
+    folder.mkdir()
+    text = "a storm closed the harbour for two days"
+    for name, content in {"new.txt": b"nothing like it", "same.txt": text.encode(), "bad.txt": b"\xa3", "copy.txt": text.encode()}.items():
+        (folder / name).write_bytes(content)
+    spark.sql(f"SELECT 'same.txt' doc_id, 'wire' collection, '{text}' text, timestamp'2026-01-01' published_at, "
+              "timestamp'2026-01-02' ingested_at").write.parquet(log)
+    counts = jobs.audit_job(spark, str(folder), log, str(tmp_path / "audit"))
+    assert counts == {"new": 2, "unchanged": 1, "undecodable": 1}
+    matched = spark.read.parquet(str(tmp_path / "audit")).where("duplicate_of IS NOT NULL").collect()
+    assert [(r.path.rsplit("/", 1)[1], r.duplicate_of) for r in matched] == [("copy.txt", "same.txt")]
