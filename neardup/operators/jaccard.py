@@ -73,7 +73,7 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return groups, members
 
 
-def _prefix_length(size: Column, threshold: float) -> Column:
+def prefix_length(size: Column, threshold: float) -> Column:
     t = max(threshold - EPS, 0.0)
     return (size - F.ceil(size.cast("double") * F.lit(t)) + 1).cast("int")
 
@@ -89,7 +89,7 @@ def similar_set_pairs(sets: DataFrame, threshold: float, inclusive: bool = False
     # Global order: rarest first, ties by hash and then by the shingle itself.
     order = Window.partitionBy("id").orderBy("df", "h", "term")
     pt = (tokens.join(freq, "term").withColumn("pos", F.row_number().over(order))
-          .where(F.col("pos") <= _prefix_length(F.col("len"), threshold))
+          .where(F.col("pos") <= prefix_length(F.col("len"), threshold))
           .select("id", "len", "h"))
     lo = max(threshold - EPS, 0.0)
     # Joined on the 64-bit hash of the prefix shingle: a collision only adds a

@@ -16,6 +16,8 @@ from neardup.operators import jaccard as jc
 from neardup.operators import lsh
 from neardup.operators.clusters import group_edges
 from neardup.operators.components import component_labels
+from neardup.operators.copies import DistinctTexts, distinct_texts
+from neardup.operators.excerpts import containing_pairs
 from neardup.plans import context
 
 
@@ -128,9 +130,9 @@ def collection_pair_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pair counts
 
-def _pair_totals(m: context.Matching, group_pairs: DataFrame) -> DataFrame:
+def _pair_totals(groups: DataFrame, group_pairs: DataFrame) -> DataFrame:
     """Document pairs represented by group pairs: ``sum(n_a * n_b)`` per ``layout``."""
-    sizes = m.groups.groups.select("gid", "n_docs")
+    sizes = groups.select("gid", "n_docs")
     return (group_pairs.join(sizes.select(F.col("gid").alias("a"), F.col("n_docs").alias("na")), "a")
             .join(sizes.select(F.col("gid").alias("b"), F.col("n_docs").alias("nb")), "b")
             .groupBy("layout").agg(F.sum(F.col("na") * F.col("nb")).cast("long").alias("pairs")))
@@ -145,8 +147,8 @@ def comparison_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = m.groups.groups.agg(F.sum(_pairs_inside("n_docs")).alias("inside"),
                                F.sum("n_docs").alias("signed"))
     inside = base.select(F.coalesce("inside", F.lit(0))).scalar()
-    n_cand = _pair_totals(m, cand).select("pairs").scalar()
-    n_match = _pair_totals(m, cand.where(F.col("agreements") >= mth)).select("pairs").scalar()
+    n_cand = _pair_totals(m.groups.groups, cand).select("pairs").scalar()
+    n_match = _pair_totals(m.groups.groups, cand.where(F.col("agreements") >= mth)).select("pairs").scalar()
     n_docs = m.docs.agg(F.count("*")).scalar()
     signed = base.select(F.coalesce("signed", F.lit(0))).scalar()
     matches = (F.coalesce(n_match, F.lit(0)) + inside).cast("long")
@@ -178,10 +180,10 @@ def band_setting_sweep(spark: SparkSession, tables_dir: str, bands: list[int] =
     scored = lsh.score_pairs(pairs.select("a", "b").distinct(), ids)
     per = pairs.join(scored, ["a", "b"])
     inside = m.groups.groups.agg(F.sum(_pairs_inside("n_docs"))).scalar()
-    total = _pair_totals(m, m.matches.withColumn("layout", F.lit(0))).select("pairs").scalar()
+    total = _pair_totals(m.groups.groups, m.matches.withColumn("layout", F.lit(0))).select("pairs").scalar()
     total = F.coalesce(total, F.lit(0)) + F.coalesce(inside, F.lit(0))
-    cand = _pair_totals(m, per).withColumnRenamed("pairs", "c")
-    hit = _pair_totals(m, per.where(F.col("agreements") >= mth)).withColumnRenamed("pairs", "h")
+    cand = _pair_totals(m.groups.groups, per).withColumnRenamed("pairs", "c")
+    hit = _pair_totals(m.groups.groups, per.where(F.col("agreements") >= mth)).withColumnRenamed("pairs", "h")
     layouts = spark.createDataFrame(
         [(b, params.band_layout(m.n, b).actual_bands) for b in bands], "layout int, actual_bands int")
     out = layouts.join(cand, "layout", "left").join(hit, "layout", "left")
@@ -208,83 +210,79 @@ def approx_near_duplicate_pairs(spark: SparkSession, tables_dir: str, k: int = p
     return jc.similar_document_pairs(context.corpus(spark, tables_dir), 0.9, k, inclusive=True)
 
 
-def _matched_doc_pairs(m: context.Matching, bands: list[int]) -> DataFrame:
-    """``(layout, id_a, id_b)``: document pairs found and matched under each band count."""
+def _matched_text_pairs(m: context.Matching, bands: list[int]) -> DataFrame:
+    """``(layout, id_a, id_b)``: pairs of distinct texts found and matched under each band count."""
     mth = params.min_agreements(m.n, m.threshold)
     ids = m.groups.groups.select(F.col("gid").alias("id"), "signature")
     pairs = lsh.bucket_pairs(ids, None, m.n, bands)
     scored = lsh.score_pairs(pairs.select("a", "b").distinct(), ids).where(F.col("agreements") >= mth)
-    found = pairs.join(scored, ["a", "b"]).select("layout", "a", "b")
-    mem = m.groups.members
-    across = (found.join(mem.select(F.col("gid").alias("a"), F.col("doc_id").alias("x")), "a")
-              .join(mem.select(F.col("gid").alias("b"), F.col("doc_id").alias("y")), "b")
-              .select("layout", F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b")))
-    parts = [across]
-    for b in bands:
-        parts.append(mem.select("gid", F.col("doc_id").alias("x"))
-                     .join(mem.select("gid", F.col("doc_id").alias("y")), "gid")
-                     .where(F.col("x") < F.col("y"))
-                     .select(F.lit(b).alias("layout"), F.col("x").alias("id_a"), F.col("y").alias("id_b")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = pairs.join(scored, ["a", "b"]).groupBy("a", "b").agg(F.collect_list("layout").alias("layouts"))
+    every = F.array(*[F.lit(b) for b in bands])
+    listed = lsh.expand_group_pairs(found, m.groups, ["layouts"], {"layouts": every})
+    return listed.select(F.explode("layouts").alias("layout"), "id_a", "id_b")
 
 
 def lsh_recall_vs_exact(spark: SparkSession, tables_dir: str, bands: list[int] = [5, 10, 20],
                         k: int = params.K) -> DataFrame:
     """``(bands, n_found, n_true, n_both, precision, recall)`` against the exact Jaccard pairs."""
-    docs = context.corpus(spark, tables_dir)
-    m = context.matching(docs)
-    truth = jc.similar_document_pairs(docs, m.threshold, k).select("id_a", "id_b", F.lit(True).alias("t"))
-    n_true = truth.agg(F.count("*")).scalar()
-    found = _matched_doc_pairs(m, bands).join(truth, ["id_a", "id_b"], "left")
-    per = found.groupBy("layout").agg(F.count("*").alias("n_found"), F.count("t").alias("n_both"))
+    texts = distinct_texts(context.corpus(spark, tables_dir))
+    m = context.matching(texts.docs, k)
+    sets = jc.shingle_sets(texts.docs, k).withColumnRenamed("doc_id", "id").persist()
+    similar = jc.similar_set_pairs(sets, m.threshold).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
+    truth = texts.counted(similar).persist()
+    # Copies are found under every layout and are similar.
+    copies = F.coalesce(texts.copies().agg(F.sum("n_pairs")).scalar(), F.lit(0))
+    n_true = F.coalesce(truth.agg(F.sum("n_pairs")).scalar(), F.lit(0)) + copies
+    found = texts.counted(_matched_text_pairs(m, bands)).join(
+        truth.select("id_a", "id_b", F.col("n_pairs").alias("n_similar")), ["id_a", "id_b"], "left")
+    per = found.groupBy("layout").agg(F.sum("n_pairs").alias("n_found"), F.sum("n_similar").alias("n_both"))
     lay = spark.createDataFrame([(b,) for b in bands], "layout int")
-    out = lay.join(per, "layout", "left").fillna(0, ["n_found", "n_both"])
-    return out.select(F.col("layout").alias("bands"), "n_found", n_true.alias("n_true"), "n_both",
-                      F.when(F.col("n_found") > 0, F.col("n_both") / F.col("n_found")).alias("precision"),
-                      F.when(n_true > 0, F.col("n_both") / n_true).alias("recall"))
+    out = lay.join(per, "layout", "left").fillna(0, ["n_found", "n_both"]).select(
+        F.col("layout").alias("bands"), (F.col("n_found") + copies).alias("n_found"), n_true.alias("n_true"),
+        (F.col("n_both") + copies).alias("n_both"))
+    return out.withColumns({"precision": F.when(F.col("n_found") > 0, F.col("n_both") / F.col("n_found")),
+                            "recall": F.when(F.col("n_true") > 0, F.col("n_both") / F.col("n_true"))})
 
 
 def lsh_exact_agreement(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
     """``(n_matches, n_exact_confirmed, n_at_threshold, precision)``: MinHash matches checked exactly."""
-    docs = context.corpus(spark, tables_dir)
-    m = context.matching(docs)
-    matched = jc.pair_jaccard(m.document_matches().select("id_a", "id_b"), jc.shingle_sets(docs, k))
+    texts = distinct_texts(context.corpus(spark, tables_dir))
+    m = context.matching(texts.docs, k)
+    pairs = texts.counted(m.document_matches().select("id_a", "id_b")).unionByName(texts.copies())
+    matched = jc.pair_jaccard(pairs, jc.shingle_sets(texts.docs, k))
     # Pairs agreeing in exactly m - 1 positions; bands lossless for that many agreements.
     at = params.min_agreements(m.n, m.threshold) - 1
     near = lsh.group_candidates(m.groups, params.agreement_threshold_bands(m.n, at))
-    at_threshold = _pair_totals(m, near.where(F.col("agreements") == at)).select("pairs").scalar()
+    sizes = m.groups.members.join(texts.docs, "doc_id").groupBy("gid").agg(F.sum("n_docs").alias("n_docs"))
+    at_threshold = _pair_totals(sizes, near.where(F.col("agreements") == at)).select("pairs").scalar()
     return matched.agg(
-        F.count("*").alias("n_matches"),
-        F.sum((F.col("jaccard") > m.threshold).cast("long")).alias("n_exact_confirmed"),
-    ).select("n_matches", F.coalesce("n_exact_confirmed", F.lit(0)).cast("long").alias("n_exact_confirmed"),
-             F.coalesce(at_threshold, F.lit(0)).cast("long").alias("n_at_threshold"),
+        F.coalesce(F.sum("n_pairs"), F.lit(0)).alias("n_matches"),
+        F.coalesce(F.sum(F.when(F.col("jaccard") > m.threshold, F.col("n_pairs"))), F.lit(0)).alias("n_exact_confirmed"),
+    ).select("n_matches", "n_exact_confirmed", F.coalesce(at_threshold, F.lit(0)).cast("long").alias("n_at_threshold"),
              F.when(F.col("n_matches") > 0, F.col("n_exact_confirmed") / F.col("n_matches")).alias("precision"))
 
 
-def _candidate_jaccard(docs: DataFrame, m: context.Matching, k: int, lo: int | None = None,
-                       hi: int | None = None) -> DataFrame:
-    """``(id_a, id_b, agreements, n_common, n_union, jaccard)`` of 20-band candidates."""
-    cand = lsh.group_candidates(m.groups, params.BANDS).select("a", "b", "agreements")
-    if lo is not None:
-        cand = cand.where(F.col("agreements").between(lo, hi))
-    pairs = lsh.expand_group_pairs(cand, m.groups, ["agreements"], {"agreements": F.lit(m.n)})
-    if lo is not None:
-        pairs = pairs.where(F.col("agreements").between(lo, hi))
-    return jc.pair_jaccard(pairs, jc.shingle_sets(docs, k))
+def candidate_jaccard(texts: DistinctTexts, k: int = params.K, least: int = 0, most: int = params.N) -> DataFrame:
+    """``(id_a, id_b, agreements, n_pairs, n_common, n_union, jaccard)`` of 20-band candidates among distinct texts.
+
+    Only pairs with ``least`` to ``most`` agreements; a text with copies is paired with itself.
+    """
+    m = context.matching(texts.docs, k)
+    within = F.col("agreements").between(least, most)
+    found = lsh.group_candidates(m.groups, params.BANDS).where(within)
+    pairs = texts.counted(lsh.expand_group_pairs(found, m.groups, ["agreements"], {"agreements": F.lit(m.n)}))
+    pairs = pairs.unionByName(texts.copies().withColumn("agreements", F.lit(m.n))).where(within)
+    return jc.pair_jaccard(pairs, jc.shingle_sets(texts.docs, k))
 
 
 def borderline_pairs(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
     """``(id_a, id_b, estimate, jaccard, matched, exact_matched, disagree)`` for estimates in [0.7, 0.9]."""
-    docs = context.corpus(spark, tables_dir)
-    m = context.matching(docs)
-    lo, hi = round(0.7 * m.n), round(0.9 * m.n)
-    rows = _candidate_jaccard(docs, m, k, lo, hi)
-    matched = F.col("agreements") >= params.min_agreements(m.n, m.threshold)
-    exact = F.coalesce(F.col("jaccard") > m.threshold, F.lit(False))
-    return rows.select("id_a", "id_b", lsh.similarity_of("agreements", m.n).alias("estimate"), "jaccard",
+    texts = distinct_texts(context.corpus(spark, tables_dir))
+    n = params.N
+    rows = texts.expanded(candidate_jaccard(texts, k, round(0.7 * n), round(0.9 * n)))
+    matched = F.col("agreements") >= params.min_agreements(n, params.THRESHOLD)
+    exact = F.coalesce(F.col("jaccard") > params.THRESHOLD, F.lit(False))
+    return rows.select("id_a", "id_b", lsh.similarity_of("agreements", n).alias("estimate"), "jaccard",
                        matched.alias("matched"), exact.alias("exact_matched"), (matched != exact).alias("disagree"))
 
 
@@ -294,15 +292,28 @@ def estimate_error_histogram(spark: SparkSession, tables_dir: str, k: int = para
     The bucket is computed on exact fractions: ``floor(20 (a/n - c/u))`` is the
     integer floor of ``20 (a u - n c) / (n u)``.
     """
-    docs = context.corpus(spark, tables_dir)
-    m = context.matching(docs)
-    rows = _candidate_jaccard(docs, m, k).where(F.col("jaccard").isNotNull())
-    num = (F.col("agreements") * F.col("n_union") - F.lit(m.n) * F.col("n_common")) * 20
-    den = F.lit(m.n) * F.col("n_union")
+    n = params.N
+    rows = candidate_jaccard(distinct_texts(context.corpus(spark, tables_dir)), k).where(F.col("jaccard").isNotNull())
+    num = (F.col("agreements") * F.col("n_union") - F.lit(n) * F.col("n_common")) * 20
+    den = F.lit(n) * F.col("n_union")
     floor_div = ((num - F.pmod(num, den)) / den).cast("long")
-    mth = params.min_agreements(m.n, m.threshold)
-    return (rows.select((floor_div / 20.0).alias("bucket"), (F.col("agreements") >= mth).alias("matched"))
-            .groupBy("bucket").agg(F.count("*").alias("n_pairs"), F.sum(F.col("matched").cast("long")).alias("n_matched")))
+    matched = F.when(F.col("agreements") >= params.min_agreements(n, params.THRESHOLD), F.col("n_pairs")).otherwise(0)
+    return rows.groupBy((floor_div / 20.0).alias("bucket")).agg(
+        F.sum("n_pairs").alias("n_pairs"), F.sum(matched).alias("n_matched"))
+
+
+def excerpt_sources(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
+    """``(doc_id, source_id, containment, jaccard)``: documents mostly contained in a longer one that isn't a near copy.
+
+    The source holds most of the document's shingles; ties go to the more
+    similar source, then to the least id.
+    """
+    texts = distinct_texts(context.corpus(spark, tables_dir))
+    pairs = containing_pairs(jc.shingle_sets(texts.docs, k).persist(), params.THRESHOLD)
+    best = pairs.groupBy(F.col("id_a").alias("gid")).agg(
+        F.min(F.struct(-F.col("containment"), -F.col("jaccard"), "id_b", "containment", "jaccard")).alias("best"))
+    return texts.members.join(best, "gid").select(
+        "doc_id", F.col("best.id_b").alias("source_id"), "best.containment", "best.jaccard")
 
 
 def document_nearest_neighbors(spark: SparkSession, tables_dir: str, top: int = 5,

@@ -50,12 +50,23 @@ def merge_incoming_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_into_corpus(context.corpus(spark, tables_dir), packed_files(spark, tables_dir))
 
 
+def judged_clusters(docs: DataFrame, k: int = params.K) -> DataFrame:
+    """``(members, valid, valid_any, valid_all)``: the LSH clusters of ``docs`` checked by exact similarity."""
+    m = context.matching(docs, k, bands=params.BANDS)
+    clusters = cluster_set(m.groups, m.matches).members()
+    return vd.cluster_verdicts(clusters, docs, [], k).select("members", "valid", "valid_any", "valid_all")
+
+
 def ingest_and_cluster(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
     """``(members, valid, valid_any, valid_all)``: clusters of the merged corpus with their verdicts."""
-    merged = merge_incoming_files(spark, tables_dir).select("doc_id", "text")
-    m = context.matching(merged, k, bands=params.BANDS)
-    clusters = cluster_set(m.groups, m.matches).members()
-    return vd.cluster_verdicts(clusters, merged, [], k).select("members", "valid", "valid_any", "valid_all")
+    return judged_clusters(merge_incoming_files(spark, tables_dir).select("doc_id", "text"), k)
+
+
+def packed_directory_clusters(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
+    """``(members, valid, valid_any, valid_all)``: clusters of the incoming directory alone, from its packed records."""
+    path = scratch_path(spark, "packed-directory")
+    files.write_packed(pack_text_corpus(spark, tables_dir), path)
+    return judged_clusters(files.read_packed(spark, path).persist(), k)
 
 
 def changed_clusters(before: DataFrame, after: DataFrame) -> DataFrame:

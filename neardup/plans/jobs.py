@@ -101,6 +101,18 @@ def pack_job(spark: SparkSession, source_dir: str, output: str) -> dict:
     return {"n_found": counts["n_found"], "n_dropped": counts["n_dropped"] or 0}
 
 
+def directory_job(spark: SparkSession, source_dir: str, output: str, k: int = params.K) -> dict:
+    """Pack a directory, count its vocabularies, cluster it and check the clusters, all from the packed records."""
+    packed, clusters = f"{output}/packed", f"{output}/clusters"
+    return {
+        "pack": pack_job(spark, source_dir, packed),
+        "unigrams": unigram_counter_job(spark, packed, f"{output}/unigrams", packed=True),
+        "shingles": shingle_counter_job(spark, k, packed, f"{output}/shingles", packed=True),
+        "clusters": lsh_clusters_job(spark, k, params.N, params.BANDS, packed, clusters, packed=True),
+        "verdicts": validate_clusters_job(spark, k, packed, clusters, f"{output}/verdicts", packed=True),
+    }
+
+
 def audit_job(spark: SparkSession, source_dir: str, articles_path: str, output: str) -> dict:
     """Write what a merge would do with each ``.txt`` file of a directory; the figures are files by outcome."""
     audit = audit_files(files.read_file_listing(spark, source_dir), _corpus(spark, articles_path), source_dir)
@@ -141,6 +153,7 @@ def main(argv: list[str] | None = None) -> None:
         "shingle-counter": (shingle_counter_job, ["k", "corpus_path", "output"]),
         "validate-clusters": (validate_clusters_job, ["k", "corpus_path", "cluster_file", "output"]),
         "pack": (pack_job, ["source_dir", "output"]),
+        "directory": (directory_job, ["source_dir", "output"]),
         "audit": (audit_job, ["source_dir", "articles_path", "output"]),
         "deduplicate": (deduplicate_job, ["articles_path", "output"]),
     }

@@ -54,17 +54,20 @@ def version_order_key() -> F.Column:
     )
 
 
-def latest_versions(articles: DataFrame) -> DataFrame:
+def latest_versions(articles: DataFrame, *periods: str) -> DataFrame:
     """One row per doc_id: its winning version, removals included (``removed``).
 
+    With ``periods`` (columns), one row per doc_id and period.
+
     A ``max`` aggregation rather than a window, so each task combines its own
     rows before the shuffle and a document with very many versions costs one
     row per task, not one sorted partition.  Exact repeated rows cannot change
     a maximum, so they need no separate ``distinct``.
     """
-    latest = articles.groupBy("doc_id").agg(F.max(version_order_key()).alias("v"))
+    latest = articles.groupBy("doc_id", *periods).agg(F.max(version_order_key()).alias("v"))
     return latest.select(
         "doc_id",
+        *periods,
         F.col("v.collection").alias("collection"),
         F.col("v.text").alias("text"),
         F.col("v.published_at").alias("published_at"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+TEXT = "org.apache.hadoop.io.Text"
 CORPUS_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType(), False),
                               T.StructField("text", T.StringType(), True)])
 
@@ -72,10 +73,12 @@ def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_packed(docs: DataFrame, path: str) -> None:
     """Write ``(doc_id, text)`` as a SequenceFile of ``Text`` keys and values (a folder of parts)."""
-    docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).rdd.map(tuple).saveAsSequenceFile(path)
+    records = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).rdd.map(tuple)
+    # The types are named, as an empty corpus has no record to infer them from.
+    records.saveAsNewAPIHadoopFile(path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat", TEXT, TEXT)
 
 
 def read_packed(spark: SparkSession, path: str) -> DataFrame:
     """Read a packed corpus back as ``(doc_id, text)``."""
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
+    rdd = spark.sparkContext.sequenceFile(path, TEXT, TEXT)
     return spark.createDataFrame(rdd, CORPUS_SCHEMA)
