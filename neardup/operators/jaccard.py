@@ -78,24 +78,38 @@ def prefix_length(size: Column, threshold: float) -> Column:
     return (size - F.ceil(size.cast("double") * F.lit(t)) + 1).cast("int")
 
 
+def item_hashes(sets: DataFrame) -> DataFrame:
+    """``(id, size, h)``: a row with a 64-bit hash for each item of each set of ``id, sset``."""
+    return (sets.select("id", F.size("sset").alias("size"), F.explode("sset").alias("item"))
+            .select("id", "size", F.xxhash64("item").alias("h")))
+
+
+def rarest_items(items: DataFrame, threshold: float) -> DataFrame:
+    """Of each set's ``items`` (``id, size, h``), the few rarest.
+
+    A set that shares at least the ``threshold`` part of its items with another
+    shares one of these.  Items that no other set holds take their places but
+    are left out of the result.
+    """
+    holders = items.groupBy("h").agg(F.count("*").alias("n_holders"))
+    rare_first = Window.partitionBy("id").orderBy("n_holders", "h")
+    placed = items.join(holders, "h").withColumn("place", F.row_number().over(rare_first))
+    return placed.where((F.col("place") <= prefix_length(F.col("size"), threshold)) & (F.col("n_holders") > 1)).select(
+        "id", "size", "h")
+
+
 def similar_set_pairs(sets: DataFrame, threshold: float, inclusive: bool = False) -> DataFrame:
     """``(a, b, n_common, n_union, jaccard)`` with ``a < b`` and J above (or at) the threshold.
 
     ``sets`` holds ``(id, sset)``; empty sets never pair.
     """
-    s = sets.where(F.size("sset") > 0).select("id", "sset", F.size("sset").alias("len"))
-    tokens = s.select("id", "len", F.explode("sset").alias("term")).withColumn("h", F.xxhash64("term"))
-    freq = tokens.groupBy("term").agg(F.count("*").alias("df"))
-    # Global order: rarest first, ties by hash and then by the shingle itself.
-    order = Window.partitionBy("id").orderBy("df", "h", "term")
-    pt = (tokens.join(freq, "term").withColumn("pos", F.row_number().over(order))
-          .where(F.col("pos") <= prefix_length(F.col("len"), threshold))
-          .select("id", "len", "h"))
+    s = sets.where(F.size("sset") > 0).select("id", "sset")
+    rarest = rarest_items(item_hashes(s), threshold)
     lo = max(threshold - EPS, 0.0)
-    # Joined on the 64-bit hash of the prefix shingle: a collision only adds a
-    # candidate, and every candidate is verified on the exact sets below.
-    cand = (pt.select(F.col("id").alias("a"), F.col("len").alias("la"), "h")
-            .join(pt.select(F.col("id").alias("b"), F.col("len").alias("lb"), "h"), "h")
+    # A collision of hashes only adds a candidate, and every candidate is
+    # verified on the exact sets below.
+    cand = (rarest.select(F.col("id").alias("a"), F.col("size").alias("la"), "h")
+            .join(rarest.select(F.col("id").alias("b"), F.col("size").alias("lb"), "h"), "h")
             .where((F.col("a") < F.col("b"))
                    & (F.least("la", "lb").cast("double") >= F.lit(lo) * F.greatest("la", "lb")))
             .select("a", "b").distinct())

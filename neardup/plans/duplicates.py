@@ -171,12 +171,15 @@ SWEEP_BANDS = [5, 10, 20, 25, 34, 50]
 def band_setting_sweep(spark: SparkSession, tables_dir: str, bands: list[int] = SWEEP_BANDS) -> DataFrame:
     """``(bands, actual_bands, n_candidates, n_matches, n_missed)`` for several band counts.
 
-    All layouts share one bucket join; each distinct group pair is scored once.
+    All layouts share one bucket join, and band counts that cut a signature
+    alike share a layout; each distinct group pair is scored once.
     """
     m = context.matching(context.corpus(spark, tables_dir))
     mth = params.min_agreements(m.n, m.threshold)
     ids = m.groups.groups.select(F.col("gid").alias("id"), "signature")
-    pairs = lsh.bucket_pairs(ids, None, m.n, list(bands))
+    cuts = {b: params.band_layout(m.n, b) for b in bands}
+    layout_of = {cut.rows_per_band: b for b, cut in cuts.items()}
+    pairs = lsh.bucket_pairs(ids, None, m.n, list(layout_of.values()))
     scored = lsh.score_pairs(pairs.select("a", "b").distinct(), ids)
     per = pairs.join(scored, ["a", "b"])
     inside = m.groups.groups.agg(F.sum(_pairs_inside("n_docs"))).scalar()
@@ -185,10 +188,11 @@ def band_setting_sweep(spark: SparkSession, tables_dir: str, bands: list[int] =
     cand = _pair_totals(m.groups.groups, per).withColumnRenamed("pairs", "c")
     hit = _pair_totals(m.groups.groups, per.where(F.col("agreements") >= mth)).withColumnRenamed("pairs", "h")
     layouts = spark.createDataFrame(
-        [(b, params.band_layout(m.n, b).actual_bands) for b in bands], "layout int, actual_bands int")
+        [(b, cut.actual_bands, layout_of[cut.rows_per_band]) for b, cut in cuts.items()],
+        "bands int, actual_bands int, layout int")
     out = layouts.join(cand, "layout", "left").join(hit, "layout", "left")
     n_matches = (F.coalesce("h", F.lit(0)) + F.coalesce(inside, F.lit(0))).cast("long")
-    return out.select(F.col("layout").alias("bands"), "actual_bands",
+    return out.select("bands", "actual_bands",
                       (F.coalesce("c", F.lit(0)) + F.coalesce(inside, F.lit(0))).cast("long").alias("n_candidates"),
                       n_matches.alias("n_matches"), (total - n_matches).cast("long").alias("n_missed"))
 
@@ -320,17 +324,23 @@ def document_nearest_neighbors(spark: SparkSession, tables_dir: str, top: int =
                                min_similarity: float = 0.5) -> DataFrame:
     """``(doc_id, neighbor_id, rank, similarity)``: each document's most similar others.
 
-    Candidates come from single-value bands, which miss no pair agreeing in
-    at least half of the positions, and the number of shared bands is then
-    the exact agreement count.  Per signature group only its ``top + 1``
+    A signature counts as a set of positions with their values.  Two that
+    agree in enough positions share one of the rarest of these, so values that
+    a common passage puts into many signatures are hardly ever joined on.
+    Per signature group only its ``top + 1``
     least ids and each neighbouring group's ``top`` least ids can rank, so
     no group is expanded into pairs.
     """
     m = context.matching(context.corpus(spark, tables_dir))
     need = next(a for a in range(m.n + 1) if a / m.n >= min_similarity)
     ids = m.groups.groups.select(F.col("gid").alias("id"), "signature")
-    pairs = lsh.bucket_pairs(ids, None, m.n, m.n).where(F.col("n_shared") >= need)
-    sim = pairs.select("a", "b", (F.col("n_shared") / F.lit(float(m.n))).alias("s"))
+    items = (ids.select("id", F.posexplode("signature").alias("position", "value"))
+             .select("id", F.lit(m.n).alias("size"), F.xxhash64("position", "value").alias("h")))
+    rarest = jc.rarest_items(items, need / m.n)
+    near = (rarest.select("h", F.col("id").alias("a")).join(rarest.select("h", F.col("id").alias("b")), "h")
+            .where("a < b").select("a", "b").distinct())
+    pairs = lsh.score_pairs(near, ids).where(F.col("agreements") >= need)
+    sim = pairs.select("a", "b", lsh.similarity_of("agreements", m.n).alias("s"))
     both = sim.unionByName(sim.select(F.col("b").alias("a"), F.col("a").alias("b"), "s"))
     by_id = Window.partitionBy("gid").orderBy("doc_id")
     least_ids = (m.groups.members.withColumn("r", F.row_number().over(by_id))
