@@ -68,6 +68,8 @@ def judged_pairs(spark: SparkSession, tables_dir: str, k: int = params.K) -> Dat
     ids = docs.select("doc_id")
     c = (c.join(ids.withColumnRenamed("doc_id", "id_a"), "id_a", "left_semi")
          .join(ids.withColumnRenamed("doc_id", "id_b"), "id_b", "left_semi"))
+    judged = c.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct()
+    docs = docs.join(judged, "doc_id", "left_semi")
     sigs = minhash_signatures(docs)
     sa = sigs.select(F.col("doc_id").alias("id_a"), F.col("signature").alias("sa"))
     sb = sigs.select(F.col("doc_id").alias("id_b"), F.col("signature").alias("sb"))
