@@ -29,7 +29,7 @@ from neardup.operators.components import component_labels
 from neardup.plans.context import read_table
 from neardup.session import scratch_path
 
-# A link needs 100 * intersection >= PERCENT * union.
+# A link needs 100 * intersection >= percent * union; this is the percentage unless another one is given.
 PERCENT = 85
 SHINGLE_WORDS = 3
 TREES = 12
@@ -106,7 +106,7 @@ def _sketches(n: int):
     return arrow_udf(sketch, "struct<n_shingles:long,print_a:long,print_b:long,orders:binary>").asNondeterministic()
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of rows at most ``REACH`` apart that share a tree and a prefix; rows come sorted."""
     kept = None
     for batch in batches:
@@ -119,15 +119,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.zeros((2, 0), dtype=np.int64)]
         for step in range(1, min(REACH, len(table) - 1) + 1):
             a, b = slice(max(0, old - step), -step), slice(max(old, step), None)
-            near = (prefix[a] == prefix[b]) & _sizes_allow(size[a], size[b])
+            near = (prefix[a] == prefix[b]) & _sizes_allow(size[a], size[b], percent)
             found.append(np.sort([node[a][near], node[b][near]], axis=0))
         pairs = np.concatenate(found, axis=1)
         yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _sizes_allow(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _sizes_allow(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Sets of too different sizes can't be similar enough."""
-    return 100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b)
+    return 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
 
 
 def _tree_rows(nodes: DataFrame, trees: int = TREES) -> DataFrame:
@@ -137,11 +137,11 @@ def _tree_rows(nodes: DataFrame, trees: int = TREES) -> DataFrame:
     return rows.withColumn("prefix", F.substring("order", 1, 2 * MIN_PREFIX))
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
+def candidates(nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Distinct pairs ``a < b`` of nodes that are close neighbours in a tree."""
     rows = _tree_rows(nodes).select("tree", "order", "node", "n_shingles")
     ordered = rows.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
-    return ordered.mapInArrow(_neighbours, "a long, b long").distinct()
+    return ordered.mapInArrow(lambda batches: _neighbours(batches, percent), "a long, b long").distinct()
 
 
 def set_sketches(column: pa.Array) -> pa.Array:
@@ -157,7 +157,7 @@ def set_sketches(column: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(column), [None, offsets.buffers()[1], pa.py_buffer(codes.tobytes())])
 
 
-def sketches_allow(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+def sketches_allow(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Could the set of sketch ``one`` be linked with those of the sketches ``others``?
 
     The share of equal bins estimates the similarity. Its error falls with the
@@ -167,13 +167,13 @@ def sketches_allow(one: np.ndarray, others: np.ndarray, size: int, sizes: np.nda
     there = others[:, at]
     filled = len(at) + np.count_nonzero(others, axis=1) - np.count_nonzero(there, axis=1)
     similar = np.count_nonzero(there == one[at], axis=1) / filled
-    least = PERCENT / 100
+    least = percent / 100
     union = (size + sizes) / (1 + least)
     error = np.sqrt(least * (1 - least) / filled * np.clip(1 - filled / union, 1 / filled, 1))
     return similar >= least - SKETCH_ERRORS * error
 
 
-def _across_groups(block: pa.Table) -> pa.Table:
+def _across_groups(block: pa.Table, percent: int) -> pa.Table:
     """Pairs of different groups in one block of neighbours whose sketches allow a link.
 
     A block holds ``WIDE_REACH`` rows of its own and those of the next block.
@@ -185,15 +185,15 @@ def _across_groups(block: pa.Table) -> pa.Table:
     place = np.arange(len(node))
     found = [np.zeros((2, 0), dtype=np.int64)]
     for i in np.flatnonzero(own):
-        others = np.flatnonzero((region == region[i]) & (group != group[i]) & (~own | (place > i)) & _sizes_allow(size, size[i]))
+        others = np.flatnonzero((region == region[i]) & (group != group[i]) & (~own | (place > i)) & _sizes_allow(size, size[i], percent))
         if len(others):
-            others = others[sketches_allow(sketch[i], sketch[others], size[i], size[others])]
+            others = others[sketches_allow(sketch[i], sketch[others], size[i], size[others], percent)]
             found.append(np.sort([np.full(len(others), node[i]), node[others]], axis=0))
     pairs = np.concatenate(found, axis=1)
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
-def crowded_candidates(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def crowded_candidates(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Distinct pairs ``a < b`` of different groups within ``WIDE_REACH`` of each other in a region of several groups."""
     rows = _tree_rows(nodes, WIDE_TREES)
     regions = rows.groupBy("tree", "prefix").agg(
@@ -215,7 +215,7 @@ def crowded_candidates(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     blocks = ranked.join(sketched, "node").withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
     blocks = blocks.select(F.when(F.col("own"), F.col("block")).otherwise(F.col("block") - 1).alias("block"),
                            "own", "region", "node", "group", "n_shingles", "sketch")
-    return blocks.groupBy("block").applyInArrow(_across_groups, "a long, b long").distinct()
+    return blocks.groupBy("block").applyInArrow(lambda block: _across_groups(block, percent), "a long, b long").distinct()
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
@@ -225,13 +225,13 @@ def _write(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.select("a", "b").join(one, "a").join(two, "b").where(
-        100 * shared >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+        100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
 def _sets(n: int):
@@ -246,10 +246,10 @@ def _sets(n: int):
 
 
 def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
+               text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """``id, n_shingles, component_id, kept`` for every document.
 
-    Similar documents (``PERCENT``) are linked; ``component_id`` is the smallest
+    Documents whose shingle sets are ``percent`` similar are linked; ``component_id`` is the smallest
     id that links reach, and ``kept`` marks the document that has it. A null or
     wordless text has no shingle and is linked with nothing. Rows that repeat
     an id with one text share the verdict; a row without an id is kept.
@@ -259,7 +259,7 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str
     same = ["print_a", "print_b", "n_shingles"]
     nodes = _write(sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(
         F.min("id").alias("node"), F.first("orders").alias("orders")), "nodes")
-    pairs = _write(candidates(nodes), "candidates")
+    pairs = _write(candidates(nodes, percent), "candidates")
     # Sets are kept for the documents that share a prefix with any other one.
     prefixes = _tree_rows(nodes)
     crowded = prefixes.groupBy("tree", "prefix").count().where("count > 1")
@@ -267,11 +267,11 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str
     involved = texts.join(shared.select("node").distinct(), F.col("id") == F.col("node"), "left_semi")
     sets = _write(involved.dropDuplicates(["id"]).select(
         F.col("id").alias("node"), _sets(shingle_words)("text").alias("shingles")), "shingle-sets")
-    links = _write(confirmed(pairs, sets), "links")
+    links = _write(confirmed(pairs, sets, percent), "links")
     groups = component_labels(links)
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("label", "node")).drop("label")
-    rest = _write(crowded_candidates(grouped, sets).join(pairs, ["a", "b"], "left_anti"), "wider-pairs")
-    links = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).union(_write(confirmed(rest, sets), "links"))
+    rest = _write(crowded_candidates(grouped, sets, percent).join(pairs, ["a", "b"], "left_anti"), "wider-pairs")
+    links = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).union(_write(confirmed(rest, sets, percent), "links"))
     groups = component_labels(links)
     labels = nodes.join(groups, "node", "left").select(*same, F.coalesce("label", "node").alias("component"))
     found = sketches.join(labels, same, "left")
@@ -287,6 +287,6 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each near-duplicate component by 5-word shingles."""
-    gone = components(docs, shingle_words=5).where(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
+    """One document, the one with the smallest id, of each near-duplicate component by 5-word shingles that are 80% similar."""
+    gone = components(docs, shingle_words=5, percent=80).where(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
     return docs.join(gone, "doc_id", "left_anti")

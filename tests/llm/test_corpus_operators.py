@@ -81,6 +81,17 @@ def test_crowd_of_near_copies_is_linked_as_by_brute_force(spark):
     assert [found[i] for i in range(250)] == component
 
 
+def test_training_corpus_keeps_one_of_documents_that_are_80_percent_similar(spark):
+    words = [f"w{i}" for i in range(204)]  # 200 shingles of 5 words
+    near, far = list(words), list(words)
+    for place in (20, 60, 100, 140):  # 180 of 220 shingles shared: 0.82
+        near[place] = "new"
+    for place in (20, 50, 80, 110, 140):  # 175 of 225 shared: 0.78
+        far[place] = "other"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id long, text string")
+    assert sorted(row.doc_id for row in near_duplicates.keep_first(spark, docs, "").collect()) == [0, 2]
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     texts = _texts() + ["long text " * 400]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
