@@ -5,7 +5,8 @@ Pages of one host are merged into one tree: for each place in it, how its
 content is laid out and what it says on each page is counted.  An article is
 laid out differently on every page; a menu, an advert or a footer always has
 the same form, or says the same.  Places of low entropy are dropped from each
-page.  A host with few pages leans on the tree of all hosts.
+page.  Copies of a page count once.  A host with few pages leans on the tree of
+all hosts.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from neardup.session import scratch_path
 
 # Normalized entropy below which a place is template, and the pages that the tree of all hosts counts as.
 MIN_IMPORTANCE = 0.15
+# Bits of entropy that count as full variety. Layouts have only so many forms, however many pages a host has.
+FULL_BITS = 5.0
 POOLED_PAGES = 20.0
 
 # Never article text, whatever the host: code, page furniture and controls.
@@ -123,7 +126,7 @@ def _digest(text: str) -> int:
 
 
 def _styles(column: pa.Array) -> pa.Array:
-    """For each page: every place that holds text, with digests of its layout and of its text."""
+    """For each page: a digest of all it shows, and every place that holds text with digests of its layout and its text."""
     out = []
     for html in column:
         page = parse(html.as_py())
@@ -131,9 +134,11 @@ def _styles(column: pa.Array) -> pa.Array:
         for text, around in page.blocks:
             for number in around:
                 texts.setdefault(number, []).append(text)
-        out.append([{"place": page.places[n], "layout": _digest("\n".join(page.children[n])), "content": _digest("\n".join(t))}
-                    for n, t in texts.items()])
-    return pa.array(out, pa.list_(pa.struct([("place", pa.string()), ("layout", pa.int64()), ("content", pa.int64())])))
+        styles = [{"place": page.places[n], "layout": _digest("\n".join(page.children[n])), "content": _digest("\n".join(t))}
+                  for n, t in texts.items()]
+        out.append({"page": _digest(repr([tuple(s.values()) for s in styles])), "styles": styles})
+    style = pa.struct([("place", pa.string()), ("layout", pa.int64()), ("content", pa.int64())])
+    return pa.array(out, pa.struct([("page", pa.int64()), ("styles", pa.list_(style))]))
 
 
 def _entropy(seen: DataFrame, keys: list[str], kind: str) -> DataFrame:
@@ -141,20 +146,24 @@ def _entropy(seen: DataFrame, keys: list[str], kind: str) -> DataFrame:
     kinds = seen.groupBy(*keys, kind).agg(F.sum("n").alias("n"))
     sums = kinds.groupBy(*keys).agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("weighted"))
     bits = F.log2("pages") - F.col("weighted") / F.col("pages")
-    return sums.select(*keys, "pages", F.when(F.col("pages") > 1, bits / F.log2("pages")).otherwise(1.0).alias(kind))
+    share = F.least(F.lit(1.0), bits / F.least(F.lit(FULL_BITS), F.log2("pages")))
+    return sums.select(*keys, "pages", F.when(F.col("pages") > 1, share).otherwise(1.0).alias(kind))
 
 
 def template_places(pages: DataFrame) -> DataFrame:
     """``host, template``: the places of each host that carry no article text; ``pages`` has ``host`` and ``html``."""
-    styles = arrow_udf(_styles, "array<struct<place:string,layout:long,content:long>>")
-    seen = pages.select("host", F.explode(styles("html")).alias("s")).select("host", "s.*").groupBy(
-        "host", "place", "layout", "content").agg(F.count("*").alias("n"))
+    styles = arrow_udf(_styles, "struct<page:long,styles:array<struct<place:string,layout:long,content:long>>>").asNondeterministic()
+    shown = pages.select("host", styles("html").alias("s")).select("host", "s.page", F.posexplode("s.styles").alias("nth", "s"))
     path = scratch_path(pages.sparkSession, "page-styles")
-    seen.write.parquet(path)
-    seen = pages.sparkSession.read.parquet(path)
+    shown.select("host", "page", "nth", "s.*").distinct().write.parquet(path)
+    distinct = pages.sparkSession.read.parquet(path)
+    kinds = ["place", "layout", "content"]
+    seen = distinct.groupBy("host", *kinds).agg(F.count("*").alias("n"))
+    # A page that many hosts show counts once among all hosts.
+    anywhere = distinct.drop("host").distinct().groupBy(*kinds).agg(F.count("*").alias("n"))
     own = _entropy(seen, ["host", "place"], "layout").join(
         _entropy(seen, ["host", "place"], "content").drop("pages"), ["host", "place"])
-    pooled = _entropy(seen, ["place"], "layout").join(_entropy(seen, ["place"], "content").drop("pages"), "place")
+    pooled = _entropy(anywhere, ["place"], "layout").join(_entropy(anywhere, ["place"], "content").drop("pages"), "place")
     both = own.join(pooled.select("place", (F.col("layout") * F.col("content")).alias("pooled")), "place")
     importance = ((F.col("layout") * F.col("content") * F.col("pages") + F.col("pooled") * POOLED_PAGES)
                   / (F.col("pages") + POOLED_PAGES))

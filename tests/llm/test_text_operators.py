@@ -119,3 +119,19 @@ def test_article_text_without_page_furniture(spark):
     assert found[100] == found[101] == "" and found[102] == "plain text only"
     for i in range(30):
         assert found[i] == "\n".join([f"T&C {i}", "One two three", *["more"] * (i % 5)])
+
+
+def test_copies_of_a_page_keep_their_article(spark):
+    page = "<html><body><div class=menu2>Home</div><article><h1>T{0}</h1><p>Text{1}</article></body></html>"
+    rows = [(i, "http://copies.example/", page.format(0, "")) for i in range(200)]
+    rows += [(200 + i, "http://mixed.example/", page.format(max(0, i - 150), "<p>more" * (max(0, i - 150) % 5))) for i in range(200)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("T0\nText" in found[i] for i in range(350))
+    assert found[399] == "\n".join(["T49", "Text", *["more"] * 4])
+
+
+def test_variety_of_layouts_does_not_depend_on_the_number_of_pages(spark):
+    rows = [(host, "p", layout, pages // 10) for host, pages in (("small", 1000), ("large", 10**9)) for layout in range(10)]
+    seen = spark.createDataFrame(rows, "host string, place string, layout long, n long")
+    small, large = (r.layout for r in page_text._entropy(seen, ["host", "place"], "layout").collect())
+    assert abs(small - large) < 1e-9 and small > 0.5
