@@ -5,8 +5,8 @@ Pages of one host are merged into one tree: for each place in it, how its
 content is laid out and what it says on each page is counted.  An article is
 laid out differently on every page; a menu, an advert or a footer always has
 the same form, or says the same.  Places of low entropy are dropped from each
-page.  Copies of a page count once.  A host with few pages leans on the tree of
-all hosts.
+page, unless a place inside them matters.  Copies of a page count once.  A host
+with few pages leans on the tree of all hosts.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class _Page(HTMLParser):
         if tag in CONTAINERS:
             self._end_block()
             name = next((v for k, v in attributes if k == "class" and v), "")
-            label = tag + ("." + " ".join(sorted(name.split())) if name else "")
+            label = tag + ("." + " ".join(sorted(name.replace("/", "|").split())) if name else "")  # "/" parts places
             if self.open:
                 self.children[self.open[-1][2]].append(label)
             number = len(self.places)
@@ -167,8 +167,13 @@ def template_places(pages: DataFrame) -> DataFrame:
     both = own.join(pooled.select("place", (F.col("layout") * F.col("content")).alias("pooled")), "place")
     importance = ((F.col("layout") * F.col("content") * F.col("pages") + F.col("pooled") * POOLED_PAGES)
                   / (F.col("pages") + POOLED_PAGES))
+    # A place matters as much as the most important one inside it.
+    parts = F.split("place", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    branches = both.select("host", importance.alias("importance"), F.explode(around).alias("place")).groupBy(
+        "host", "place").agg(F.max("importance").alias("importance"))
     # The page itself is never template.
-    low = both.where((importance < MIN_IMPORTANCE) & ~F.col("place").rlike("^(html[^/]*/?)?(body[^/]*)?$"))
+    low = branches.where((F.col("importance") < MIN_IMPORTANCE) & ~F.col("place").rlike("^(html[^/]*/?)?(body[^/]*)?$"))
     return low.groupBy("host").agg(F.collect_set("place").alias("template"))
 
 

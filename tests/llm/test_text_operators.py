@@ -135,3 +135,11 @@ def test_variety_of_layouts_does_not_depend_on_the_number_of_pages(spark):
     seen = spark.createDataFrame(rows, "host string, place string, layout long, n long")
     small, large = (r.layout for r in page_text._entropy(seen, ["host", "place"], "layout").collect())
     assert abs(small - large) < 1e-9 and small > 0.5
+
+
+@pytest.mark.parametrize("wrapper", ["main", "div class='w-1/2 wrapper'", "div><div"])
+def test_article_inside_wrappers_of_constant_layout(spark, wrapper):
+    page = ("<html><body><{0}><div class=links><p>Home</div><article><h1>T{1}</h1><p>Text{2}</article></{3}></body></html>")
+    rows = [(i, "http://h.example/", page.format(wrapper, i, "<p>more" * (i % 5), wrapper.split()[0].split(">")[0])) for i in range(60)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == "\n".join([f"T{i}", "Text", *["more"] * (i % 5)]) for i in range(60))
