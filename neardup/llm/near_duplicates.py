@@ -9,9 +9,10 @@ the sequence, sparse ones near its start.
 Documents with the same set of shingles are one node.  Candidates become links
 only after their full sets are compared.  In a crowd of near copies a document
 may stand between others that are just too different from it.  Where such
-regions hold several groups, their documents are therefore compared with
-hundreds of neighbours by sketches of their sets, and the full sets decide for
-those whose sketches allow a link.
+regions hold several groups, all their documents are therefore compared: in
+regions of up to some hundred documents by sketches of their sets, with the full
+sets deciding where sketches allow a link, and in larger ones by counting the
+shared shingles of whole blocks of documents at once.
 """
 
 from __future__ import annotations
@@ -39,11 +40,12 @@ MIN_PREFIX = 3
 # Neighbours on each side that a document is compared with in each tree.
 REACH = 3
 
-# In crowded regions: neighbours on each side that a document of another group is compared with, trees in which that
-# happens, and bytes of a set's sketch.
+# Documents of the largest region that is compared by sketches, and bytes of a set's sketch.
 WIDE_REACH = 512
-WIDE_TREES = 6
 SKETCH_BYTES = 512
+# In larger regions: shingles in a block of documents, and the least that a document counts as.
+BLOCK_SHINGLES = 8_000_000
+LEAST_SHINGLES = 2000
 # Standard errors by which a sketch may understate the similarity of two linked sets.
 SKETCH_ERRORS = 4
 
@@ -130,9 +132,9 @@ def _sizes_allow(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
 
 
-def _tree_rows(nodes: DataFrame, trees: int = TREES) -> DataFrame:
+def _tree_rows(nodes: DataFrame) -> DataFrame:
     """A row ``tree, order, prefix, node, n_shingles`` for each node and tree, with the node's other columns."""
-    rows = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    rows = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     rows = rows.withColumn("order", F.expr(f"substring(orders, tree * {2 * DEPTH} + 1, {2 * DEPTH})")).drop("orders")
     return rows.withColumn("prefix", F.substring("order", 1, 2 * MIN_PREFIX))
 
@@ -193,13 +195,21 @@ def _across_groups(block: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
+def _mixed_regions(rows: DataFrame) -> DataFrame:
+    """``tree, prefix``, number of documents ``n`` and least node ``first`` of the regions that hold several groups."""
+    regions = rows.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.min("node").alias("first"),
+                                                 F.min("group").alias("least"), F.max("group").alias("most"))
+    return regions.where("least < most").drop("least", "most")
+
+
 def crowded_candidates(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Distinct pairs ``a < b`` of different groups within ``WIDE_REACH`` of each other in a region of several groups."""
-    rows = _tree_rows(nodes, WIDE_TREES)
-    regions = rows.groupBy("tree", "prefix").agg(
-        F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+    """Distinct pairs ``a < b`` of different groups in regions of up to ``WIDE_REACH`` documents.
+
+    Such a region lies within two adjacent blocks, so all its pairs are compared.
+    """
+    rows = _tree_rows(nodes)
     # In smaller regions, close neighbours are all there are.
-    regions = regions.where((F.col("n") > REACH + 1) & (F.col("least") < F.col("most")))
+    regions = _mixed_regions(rows).where(F.col("n").between(REACH + 2, WIDE_REACH))
     rows = rows.join(regions, ["tree", "prefix"], "left_semi")
     ordered = rows.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
     # The id holds the partition and, in its lower 33 bits, the place there.
@@ -218,6 +228,95 @@ def crowded_candidates(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT
     return blocks.groupBy("block").applyInArrow(lambda block: _across_groups(block, percent), "a long, b long").distinct()
 
 
+def _shared_counts(one: pa.ListArray, two: pa.ListArray) -> np.ndarray:
+    """How many shingles each set of ``one`` shares with each of ``two``."""
+    sides = []
+    for sets in (one, two):
+        row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy(zero_copy_only=False))
+        value = sets.flatten().to_numpy()
+        new = np.ones(len(value), dtype=bool)
+        new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
+        order = np.argsort(value[new], kind="stable")
+        sides.append((value[new][order], row[new][order]))
+    (value_a, row_a), (value_b, row_b) = sides
+    common = np.intersect1d(value_a, value_b)
+    from_a, from_b = np.searchsorted(value_a, common), np.searchsorted(value_b, common)
+    n_a, n_b = np.searchsorted(value_a, common, "right") - from_a, np.searchsorted(value_b, common, "right") - from_b
+    shared = np.zeros((len(one), len(two)), dtype=np.float32)
+
+    def places(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+    # Frequent shingles are counted by matrix products, the others pair by pair.
+    frequent = n_a * n_b > shared.size / 100
+    dense = np.flatnonzero(frequent)
+    for part in np.split(dense, range(2048, len(dense), 2048)):
+        a, b = np.zeros((len(one), len(part)), dtype=np.float32), np.zeros((len(two), len(part)), dtype=np.float32)
+        a[row_a[places(from_a[part], n_a[part])], np.repeat(np.arange(len(part)), n_a[part])] = 1
+        b[row_b[places(from_b[part], n_b[part])], np.repeat(np.arange(len(part)), n_b[part])] = 1
+        shared += a @ b.T
+    rare = np.flatnonzero(~frequent)
+    ends = np.cumsum(n_a[rare] * n_b[rare]) // 2_000_000
+    for part in np.split(rare, np.flatnonzero(np.diff(ends)) + 1):
+        times = np.repeat(n_b[part], n_a[part])
+        a = np.repeat(row_a[places(from_a[part], n_a[part])], times)
+        b = row_b[places(np.repeat(from_b[part], n_a[part]), times)]
+        np.add.at(shared.reshape(-1), a * len(two) + b, np.float32(1))
+    return shared
+
+
+def _links_of_blocks(rows: pa.Table, percent: int) -> pa.Table:
+    """Pairs of groups that a link between two blocks of documents joins; a row tells which block it is in, or both."""
+    rows = rows.combine_chunks()
+    one, two = rows.filter(rows["in_a"]).combine_chunks(), rows.filter(rows["in_b"]).combine_chunks()
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    if len(one) and len(two):
+        sets = [x["shingles"].combine_chunks() for x in (one, two)]
+        sets = [x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in sets]
+        size_a, size_b = (x.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) for x in sets)
+        group_a, group_b = one["group"].to_numpy(), two["group"].to_numpy()
+        for i, shared in enumerate(_shared_counts(*sets)):
+            at = np.flatnonzero(((100 + percent) * shared.astype(np.int64) >= percent * (size_a[i] + size_b)) & (group_b != group_a[i]))
+            if len(at):
+                others = np.unique(group_b[at])
+                found.append(np.sort(np.stack([np.full(len(others), group_a[i]), others], axis=1), axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def crowd_links(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs ``a < b`` of groups with a link between them, from all pairs of documents in regions above ``WIDE_REACH``.
+
+    Regions of different trees that share documents are one crowd, so that a
+    pair is compared once. Its documents are dealt to blocks of bounded size, and
+    each two blocks are compared. Groups that fill blocks of their own are not
+    compared with themselves.
+    """
+    rows = _tree_rows(nodes)
+    regions = _mixed_regions(rows).where(F.col("n") > WIDE_REACH)
+    crowds = component_labels(rows.join(regions, ["tree", "prefix"]).select(F.col("node").alias("a"), F.col("first").alias("b")))
+    weight = F.greatest("n_shingles", F.lit(LEAST_SHINGLES))
+    members = _write(nodes.join(crowds.withColumnRenamed("label", "crowd"), "node").select(
+        "crowd", "group", "node", weight.alias("weight")), "crowds")
+    groups = members.groupBy("crowd", "group").agg(F.sum("weight").alias("weight"))
+    groups = groups.withColumn("own", F.when(F.col("weight") > BLOCK_SHINGLES, F.col("group")))
+    counts = groups.groupBy("crowd", "own").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = members.drop("weight").join(groups.drop("weight"), ["crowd", "group"]).join(
+        counts.withColumnRenamed("crowd", "c").withColumnRenamed("own", "o"),
+        (F.col("crowd") == F.col("c")) & F.col("own").eqNullSafe(F.col("o")))
+    dealt = dealt.select("node", "group", F.struct("crowd", "own", F.pmod(F.xxhash64("node"), "blocks").alias("nth")).alias("block"))
+    blocks = counts.select("crowd", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("nth"))
+    blocks = blocks.select("crowd", "own", F.struct("crowd", "own", "nth").alias("block"))
+    pairs = blocks.toDF("crowd", "own_a", "block_a").join(blocks.toDF("crowd", "own_b", "block_b"), "crowd").where(
+        (F.col("block_a") <= F.col("block_b")) & ~F.coalesce(F.col("own_a") == F.col("own_b"), F.lit(False)))
+    sides = pairs.select("block_a", "block_b", F.explode(F.array_distinct(F.array("block_a", "block_b"))).alias("block"))
+    both = dealt.join(sides, "block").withColumn("in_a", F.col("block") == F.col("block_a")).withColumn(
+        "in_b", F.col("block") == F.col("block_b"))
+    found = both.join(sets, "node").select("block_a", "block_b", "in_a", "in_b", "group", "shingles").groupBy(
+        "block_a", "block_b").applyInArrow(lambda rows: _links_of_blocks(rows, percent), "a long, b long")
+    return found.distinct()
+
+
 def _write(df: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared folder and read back: a lost executor doesn't repeat the work before."""
     path = scratch_path(df.sparkSession, name)
@@ -271,7 +370,8 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str
     groups = component_labels(links)
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("label", "node")).drop("label")
     rest = _write(crowded_candidates(grouped, sets, percent).join(pairs, ["a", "b"], "left_anti"), "wider-pairs")
-    links = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).union(_write(confirmed(rest, sets, percent), "links"))
+    links = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).union(
+        _write(confirmed(rest, sets, percent), "links")).union(_write(crowd_links(grouped, sets, percent), "crowd-links"))
     groups = component_labels(links)
     labels = nodes.join(groups, "node", "left").select(*same, F.coalesce("label", "node").alias("component"))
     found = sketches.join(labels, same, "left")

@@ -81,6 +81,38 @@ def test_crowd_of_near_copies_is_linked_as_by_brute_force(spark):
     assert [found[i] for i in range(250)] == component
 
 
+def test_large_crowd_is_linked_as_by_brute_force(spark):
+    r = random.Random(12)
+    base, changes = [f"w{i}" for i in range(600)], []
+    for i in range(4000):  # 80% similar, but each second text is 85% similar to the one before
+        kept = r.sample(sorted(changes[-1].items()), 3) if i % 2 else []
+        free = [p for p in range(2, 598, 3) if not i % 2 or p not in changes[-1]]
+        changes.append(dict(kept) | {p: f"n{i}" for p in r.sample(free, 11 - len(kept))})
+    texts = [[c.get(p, w) for p, w in enumerate(base)] for c in changes]
+    sets = [{tuple(t[i: i + 3]) for i in range(598)} for t in texts]
+    number = {}
+    for one, two in zip(sets[::2], sets[1::2]):  # only shingles that two texts share count
+        for shingle in one & two:
+            number.setdefault(shingle, len(number))
+    for i in range(598):
+        number.setdefault(tuple(base[i: i + 3]), len(number))
+    shared = np.zeros((4000, 4000), dtype=np.float32)
+    for start in range(0, len(number), 4000):
+        has = np.zeros((4000, 4000), dtype=np.float32)
+        for row, shingles in enumerate(sets):
+            has[row, [number[s] - start for s in shingles if start <= number.get(s, -1) < start + 4000]] = 1
+        shared += has @ has.T
+    size = np.array([len(s) for s in sets])
+    links = np.argwhere(np.triu(100 * shared >= 85 * (size[:, None] + size - shared), 1))
+    component = np.arange(4000)
+    for a, b in links:
+        component[component == max(component[a], component[b])] = min(component[a], component[b])
+    assert len(links) >= 2000 and len(set(component)) > 1000
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {row.id: row.component_id for row in near_duplicates.components(docs).collect()}
+    assert [found[i] for i in range(4000)] == component.tolist()
+
+
 def test_training_corpus_keeps_one_of_documents_that_are_80_percent_similar(spark):
     words = [f"w{i}" for i in range(204)]  # 200 shingles of 5 words
     near, far = list(words), list(words)
