@@ -294,7 +294,10 @@ def crowd_links(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Da
     """
     rows = _tree_rows(nodes)
     regions = _mixed_regions(rows).where(F.col("n") > WIDE_REACH)
-    crowds = component_labels(rows.join(regions, ["tree", "prefix"]).select(F.col("node").alias("a"), F.col("first").alias("b")))
+    together = _write(rows.join(regions, ["tree", "prefix"]).select(F.col("node").alias("a"), F.col("first").alias("b")), "together")
+    if together.isEmpty():
+        return together
+    crowds = component_labels(together)
     weight = F.greatest("n_shingles", F.lit(LEAST_SHINGLES))
     members = _write(nodes.join(crowds.withColumnRenamed("label", "crowd"), "node").select(
         "crowd", "group", "node", weight.alias("weight")), "crowds")
@@ -387,6 +390,13 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each near-duplicate component by 5-word shingles that are 80% similar."""
-    gone = components(docs, shingle_words=5, percent=80).where(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """One row, the one with the smallest id, of each near-duplicate component by 5-word shingles that are 80% similar.
+
+    Rows count one by one, so that repeats of an id and rows without one lose their copies too.
+    """
+    rows = _write(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    found = components(rows, shingle_words=5, id_col="_row", percent=80).select(F.col("id").alias("_row"), "component_id")
+    found = found.join(rows.select("_row", "doc_id"), "_row")
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    gone = found.join(first, "component_id").where("_row != first").select("_row")
+    return rows.join(gone, "_row", "left_anti").drop("_row")

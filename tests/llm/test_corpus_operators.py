@@ -183,3 +183,10 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert len(sizes) == 8 and sizes.max() - sizes.min() < 0.02 * sizes.mean()
     assert all(sorted(s) == list(range(len(s))) for _, s in found.groupby("shard").slot)
     assert sharding.shard(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_with_repeated_or_missing_ids_lose_all_but_one_row(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    docs = spark.createDataFrame([(None, one), (7, one), (7, one), (3, one), (None, two), (None, two), (9, None)], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_first(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (None, two), (9, None)], key=str)
