@@ -48,14 +48,19 @@ def _prior_strength(groups: DataFrame) -> tuple[float, float]:
 
 
 def site_evidence(labelled: DataFrame) -> DataFrame:
-    """``host, path, site_log_odds`` from ``host, path, label`` rows: each path's posterior against the global share."""
+    """``host, path, site_log_odds`` from ``host, path, label`` rows: each path's posterior against the global share.
+
+    A row with a null path has the host's own, for its paths without labels.
+    """
     paths = labelled.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("label").alias("good"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     share, host_prior = _prior_strength(hosts)
     _, path_prior = _prior_strength(paths)
     of_host = hosts.select("host", ((F.col("good") + share * host_prior) / (F.col("n") + host_prior)).alias("host_share"))
     posterior = (F.col("good") + F.col("host_share") * path_prior) / (F.col("n") + path_prior)
-    return paths.join(of_host, "host").select("host", "path", (_log_odds(posterior) - _log_odds(F.lit(share))).alias("site_log_odds"))
+    shares = paths.join(of_host, "host").select("host", "path", posterior.alias("share")).union(
+        of_host.select("host", F.lit(None).cast("string"), "host_share"))
+    return shares.select("host", "path", (_log_odds(F.col("share")) - _log_odds(F.lit(share))).alias("site_log_odds"))
 
 
 @dataclass
@@ -90,8 +95,8 @@ def with_quality(docs: DataFrame, learned: SiteQuality, host_col: str = "source"
                  text_col: str = "text", out: str = "site_quality") -> DataFrame:
     """Add a struct column: ``text_log_odds``, ``site_log_odds``, ``probability`` and ``kept``.
 
-    A missing host or path counts as an empty one, and a path without labels
-    adds nothing. A null text is judged as an empty one. An existing column
+    A missing host or path counts as an empty one. A path without labels has
+    its host's evidence, and a host without labels adds nothing. A null text is judged as an empty one. An existing column
     named ``out`` is replaced.
     """
     model = learned.classifier
@@ -102,11 +107,13 @@ def with_quality(docs: DataFrame, learned: SiteQuality, host_col: str = "source"
     sites = learned.sites.toDF("_host", "_path", "_site")
     scored = docs.withColumn("_text", spans.double_udf(score)(F.col(text_col)))
     joined = scored.join(sites, (_place(host_col) == F.col("_host")) & (_place(path_col) == F.col("_path")), "left")
-    site = F.coalesce(F.col("_site"), F.lit(0.0))
+    hosts = learned.sites.where("path is null").select(F.col("host").alias("_any"), F.col("site_log_odds").alias("_host_site"))
+    joined = joined.join(hosts, _place(host_col) == F.col("_any"), "left")
+    site = F.coalesce(F.col("_site"), F.col("_host_site"), F.lit(0.0))
     chance = text_classifier.probability(F.col("_text") + site)
     return joined.withColumn(out, F.struct(
         F.col("_text").alias("text_log_odds"), site.alias("site_log_odds"), chance.alias("probability"),
-        (chance >= MIN_PROBABILITY).alias("kept"))).drop("_text", "_host", "_path", "_site")
+        (chance >= MIN_PROBABILITY).alias("kept"))).drop("_text", "_host", "_path", "_site", "_any", "_host_site")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from neardup.llm import bpe, language_id, page_text, quality_rules, site_quality, toxicity
+from neardup.llm import bpe, language_id, page_text, quality_rules, site_quality, text_classifier, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = ["", None, " ", "don't're''ll 'll", "  a", " \n b\n\n  c  ", "a" * 3000, " " * 1001 + "x", "'s's't ..'s",
@@ -143,3 +143,13 @@ def test_article_inside_wrappers_of_constant_layout(spark, wrapper):
     rows = [(i, "http://h.example/", page.format(wrapper, i, "<p>more" * (i % 5), wrapper.split()[0].split(">")[0])) for i in range(60)]
     found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == "\n".join([f"T{i}", "Text", *["more"] * (i % 5)]) for i in range(60))
+
+
+def test_path_without_labels_has_the_evidence_of_its_host(spark):
+    rows = [(h, "known", int(h == "good")) for h in ("good", "bad") for _ in range(50)]
+    sites = site_quality.site_evidence(spark.createDataFrame(rows, "host string, path string, label int"))
+    model = text_classifier.fit(spark.createDataFrame([(i, i % 2, "a b") for i in range(40)], "id long, label int, text string"))
+    docs = spark.createDataFrame([("good", "new", "a"), ("bad", None, "a"), ("other", "new", "a")], "source string, lang string, text string")
+    found = site_quality.with_quality(docs, site_quality.SiteQuality(model, sites)).collect()
+    odds = {r.source: r.site_quality.site_log_odds for r in found}
+    assert len(found) == 3 and odds["good"] > 0.1 and odds["bad"] < -0.1 and odds["other"] == 0
