@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from neardup.functions import minhash
 from neardup.functions import text as tx
 from neardup.operators.signatures import minhash_signatures
+from neardup.operators.vocabulary import distinct_estimate
 from tests import brute_force as ref
 
 # Tokens and 5-shingles of small texts with separators at the edges and inside.
@@ -104,3 +105,8 @@ def test_text_measures(spark):
     assert (r[0].c, r[0].b, r[0].na) == (4, 8, True)
     assert (r[1].c, r[1].b, r[1].na) == (5, 5, False)
     assert df.select(F.size(tx.tokens("text"))).collect()[0][0] == 1
+
+
+def test_distinct_terms_include_the_empty_one(spark):
+    rows = spark.createDataFrame([("x", ""), ("x", ""), ("x", "a"), ("x", "b"), ("y", "a"), ("z", "")], "key string, term string")
+    assert {r.key: r.estimate for r in distinct_estimate(rows, ["key"]).collect()} == {"x": 3, "y": 1, "z": 1}
