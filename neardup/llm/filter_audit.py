@@ -6,7 +6,7 @@ fails copies of another document's text, and which of them is the original can
 change while files arrive: the one with the smallest id so far is.
 
 The files are read as micro-batches.  The state holds, for each text, the
-original known so far.  When a smaller id arrives, the counters take the old
+original known so far; texts share it in small buckets.  When a smaller id arrives, the counters take the old
 original back and count it again as a copy.  A batch's changes are written to
 a folder of its own, so that a repeated batch replaces them, and the counters
 are their sum.  All of the report follows from these counters.
@@ -38,11 +38,14 @@ SYMBOLS = "[#$%&*|]"
 COPY = 1 << FILTERS.index("E")
 # Bytes of files in a micro-batch, for each core of the cluster.
 BATCH_BYTES = 64 << 20
+# Bytes of files for each bucket of texts. A bucket is one item of state, so it holds few texts.
+BUCKET_BYTES = 32 << 10
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_COUNTER = ["part", "mask", "good", "toxic"]
-_ROWS = "key string, copies boolean, id string, part string, mask int, good int, toxic int, n long"
+# A counter's name is one of these, the failed filters A to D as a hex digit, both labels, and the part.
+_ORIGINAL, _COPY = "0", "1"
+# Starts the keys of counters; those of texts are hex digits. The other one stands after the id in a text's row.
+_IS_COUNTER, _ID_END = "+", "\0"
+_KEY = 32
 
 
 def failures(text: Column) -> Column:
@@ -58,49 +61,44 @@ def failures(text: Column) -> Column:
 
 
 def _least_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each batch's equal texts, only the one with the smallest id needs the state; the others are copies already.
+    """``key, row, n`` for the state: of each text the least row of a batch, and the batch's documents by counter.
 
-    Copies are added up by counter, under a key of their own.
+    Documents that are no copies within their batch count as originals at first.
     """
     for batch in batches:
-        rows = pa.table(batch)
-        rows = rows.take(pc.sort_indices(rows, [(c, "ascending") for c in ("key", "id", *_COUNTER)]))
+        rows = pa.table(batch).sort_by([(c, "ascending") for c in ("key", "id", "counter")])
         keys = rows["key"].combine_chunks()
         first = np.ones(len(rows), dtype=bool)
         first[1:] = pc.not_equal(keys.slice(1), keys.slice(0, max(0, len(rows) - 1))).to_numpy(zero_copy_only=False)
-        schema = pa.schema([field.with_nullable(True) for field in batch.schema])
-        yield from rows.filter(pa.array(first)).cast(schema).combine_chunks().to_batches()
-        copies = rows.filter(pa.array(~first)).group_by(_COUNTER).aggregate([("n", "sum")])
-        if len(copies):
-            mask = pc.add(copies["mask"], pa.scalar(COPY, pa.int32()))
-            key = pc.binary_join_element_wise(*[c.cast(pa.string()) for c in (mask, copies["good"], copies["toxic"], copies["part"])], "/")
-            columns = {"key": key, "copies": pa.array(np.ones(len(copies), dtype=bool)), "id": pa.nulls(len(copies), pa.string()),
-                       "part": copies["part"], "mask": mask, "good": copies["good"], "toxic": copies["toxic"], "n": copies["n_sum"]}
-            yield from pa.table([columns[c] for c in schema.names], schema=schema).combine_chunks().to_batches()
-
-
-def _changes(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters from new rows of one text, whose state is its original: ``id, part, mask, good, toxic``."""
-    change: Counter = Counter()
-    original = tuple(state.get) if state.exists else None
+        place = pc.if_else(pa.array(first), pa.scalar(_ORIGINAL), pa.scalar(_COPY))
+        counts = pa.table({"row": pc.binary_join_element_wise(place, rows["counter"], "")}).group_by("row").aggregate([([], "count_all")])
+        texts = rows.filter(pa.array(first))
+        for columns in ([texts["key"], pc.binary_join_element_wise(texts["id"], texts["counter"], _ID_END), pa.array(np.zeros(len(texts), dtype=np.int64))],
+                        [pc.binary_join_element_wise(pa.scalar(_IS_COUNTER), counts["row"], ""), counts["row"], counts["count_all"]]):
+            yield from pa.table(columns, names=["key", "row", "n"]).combine_chunks().to_batches()
+
+
+def _changes(bucket: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of the counters from new rows of one bucket of texts. Its state lists each text's key and original."""
+    originals = {entry[:_KEY]: entry[_KEY:] for entry in state.get[0]} if state.exists else {}
+    changes: Counter = Counter()
+    changed = False
     for frame in frames:
-        for copies, *row, n in frame[["copies", "id", *_COUNTER, "n"]].itertuples(index=False, name=None):
-            row = tuple(row)
-            if copies:
-                change[row[1:]] += n
+        for key, row, n in zip(*(frame[c].tolist() for c in ("key", "row", "n"))):
+            if key.startswith(_IS_COUNTER):
+                changes[row] += n
                 continue
-            least = row if original is None else min(original, row)
-            if least is row:
-                change[row[1:]] += 1
-                if original is not None:
-                    change[original[1:]] -= 1
-            copy = original if least is row else row
-            if copy is not None:
-                change[(copy[1], copy[2] | COPY, *copy[3:])] += 1
-            original = least
-    if original is not None:
-        state.update(original)
-    yield pd.DataFrame([(*counter, n) for counter, n in change.items() if n], columns=[*_COUNTER, "n"])
+            known = originals.get(key)
+            if known is None or row < known:
+                originals[key], changed = row, True
+            if known is not None:
+                copy = max(known, row).partition(_ID_END)[2]
+                changes[_ORIGINAL + copy] -= 1
+                changes[_COPY + copy] += 1
+    if changed:
+        state.update(([key + row for key, row in originals.items()],))
+    if changes:
+        yield pd.DataFrame({"counter": list(changes), "n": list(changes.values())})
 
 
 def _sortable(id_: Column, kind: T.DataType) -> Column:
@@ -110,11 +108,13 @@ def _sortable(id_: Column, kind: T.DataType) -> Column:
     return F.coalesce(F.concat(F.lit("0"), id_.cast("string")), F.lit("1"))
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, checkpoint: str, output: str) -> DataFrame:
+def count_failures(docs: DataFrame, labels: DataFrame, checkpoint: str, output: str, buckets: int = 1 << 20) -> DataFrame:
     """``part, mask, good, toxic, n``: documents of each part by the filters that they fail and by label.
 
     ``docs`` is a stream of ``doc_id, text, part``. All files present are processed; with the same ``checkpoint`` and
-    ``output``, a later call only takes new ones. Of rows that repeat an id and a text, one is the original.
+    ``output``, a later call only takes new ones and needs the same number of ``buckets``, which should come to some ten
+    texts each. Of rows that repeat an id and a text, one is the original. Each distinct text takes about 100 bytes of
+    state; for large corpora, set Spark's state store to RocksDB.
     """
     spark = docs.sparkSession
     known = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"),
@@ -122,26 +122,23 @@ def count_failures(docs: DataFrame, labels: DataFrame, checkpoint: str, output:
     rows = docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("key"),
                        _sortable(F.col("doc_id"), docs.schema["doc_id"].dataType).alias("id"),
                        F.coalesce("part", F.lit("")).alias("part"), failures(F.col("text")).alias("mask")).join(known, "doc_id", "left")
-    rows = rows.select("key", F.lit(False).alias("copies"), "id", "part", "mask", F.coalesce("good", F.lit(0)).alias("good"),
-                       F.coalesce("toxic", F.lit(0)).alias("toxic"), F.lit(1).cast("long").alias("n"))
-    changes = rows.mapInArrow(_least_first, _ROWS).groupBy("key").applyInPandasWithState(
-        _changes, "part string, mask int, good int, toxic int, n long",
-        "id string, part string, mask int, good int, toxic int", "update", GroupStateTimeout.NoTimeout)
+    label = [F.coalesce(c, F.lit(0)).cast("string") for c in ("good", "toxic")]
+    rows = rows.select("key", "id", F.concat(F.lower(F.hex("mask")), *label, "part").alias("counter"))
+    changes = rows.mapInArrow(_least_first, "key string, row string, n long").withColumn(
+        "bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).groupBy("bucket").applyInPandasWithState(
+        _changes, "counter string, n long", "originals array<string>", "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*_COUNTER).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        batch.groupBy("counter").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     # An empty part, so that there is a table to read even before the first file.
-    spark.createDataFrame([], changes.schema).write.mode("overwrite").parquet(f"{output}/batch=-1")
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)  # keeps the texts' state on disk
-    try:
-        query = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).trigger(
-            availableNow=True).start()
-        query.awaitTermination()
-    finally:
-        spark.conf.set(_STATE_STORE, before)
-    return spark.read.parquet(output).groupBy(*_COUNTER).agg(F.sum("n").alias("n")).where("n != 0")
+    spark.createDataFrame([], "counter string, n long").write.mode("overwrite").parquet(f"{output}/batch=-1")
+    changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).trigger(
+        availableNow=True).start().awaitTermination()
+    counts = spark.read.parquet(output).groupBy("counter").agg(F.sum("n").alias("n")).where("n != 0")
+    digits = [F.conv(F.substring("counter", i, 1), 16, 10).cast("int") for i in (1, 2, 3, 4)]
+    return counts.select(F.expr("substring(counter, 5)").alias("part"), (digits[0] * COPY + digits[1]).alias("mask"),
+                         digits[2].alias("good"), digits[3].alias("toxic"), "n")
 
 
 def interactions(counts: DataFrame) -> DataFrame:
@@ -178,9 +175,11 @@ def interactions(counts: DataFrame) -> DataFrame:
 def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The interactions of the five filters in each source of the documents."""
     path = table_path(tables_dir, "documents")
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
+    buckets = max(1, (files.agg(F.sum("file_size")).first()[0] or 0) // BUCKET_BYTES)
     size = BATCH_BYTES * spark.sparkContext.defaultParallelism
     stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", size).parquet(
         path + "{,}")  # as a pattern, which may name a single file too
     root = scratch_path(spark, "filter-audit")
     docs = stream.select("doc_id", "text", F.col("source").alias("part"))
-    return interactions(count_failures(docs, read_table(spark, tables_dir, "labels"), f"{root}/checkpoint", f"{root}/counters"))
+    return interactions(count_failures(docs, read_table(spark, tables_dir, "labels"), f"{root}/checkpoint", f"{root}/counters", buckets))

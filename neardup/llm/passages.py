@@ -196,8 +196,11 @@ def _without(window: int):
 
 
 def _repeated(rows: DataFrame, key: str, *more) -> DataFrame:
-    """The keys that occur twice or more, with further aggregates."""
-    return rows.groupBy(key).agg(F.count("*").alias("n"), *more).where("n > 1").drop("n")
+    """The keys that occur twice or more, with further aggregates.
+
+    They are written, so that a join with them reads a plain table, whose partitions Spark can split at a frequent key.
+    """
+    return _write(rows.groupBy(key).agg(F.count("*").alias("n"), *more).where("n > 1").drop("n"), f"repeated-{key}")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
