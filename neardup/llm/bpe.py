@@ -128,21 +128,6 @@ class Codec:
         self.known_ends, self.known_sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         self.pool, self.pool_size = np.zeros(1 << 16, dtype=np.int32), 0
 
-    def _fill_pairs(self, pairs: np.ndarray) -> None:
-        """A table from pair to merged id; a pair lies at its slot or one of the next ones."""
-        self.bits = max(4, int(len(pairs) * 6).bit_length())
-        self.pair_keys = np.full((1 << self.bits) + 64, -1, dtype=np.int64)
-        self.pair_ids = np.full(len(self.pair_keys), self.size, dtype=np.int64)
-        left, self.probes = pairs, 0
-        while len(left):
-            at = self._slot(left[:, 0]) + self.probes
-            free = np.flatnonzero(self.pair_keys[at] == -1)
-            _, first = np.unique(at[free], return_index=True)
-            placed = free[first]
-            self.pair_keys[at[placed]], self.pair_ids[at[placed]] = left[placed, 0], left[placed, 1]
-            left = np.delete(left, placed, axis=0)
-            self.probes += 1
-
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id of each pair's merged token, which is its rank too; the vocabulary size if there is none."""
         keys = left * self.size + right

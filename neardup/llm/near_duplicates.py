@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from neardup.llm import spans
+from neardup.llm.columns import free_name
 from neardup.operators.components import component_labels
 from neardup.plans.context import read_table
 from neardup.session import scratch_path
@@ -150,7 +151,7 @@ def set_sketches(column: pa.Array) -> pa.Array:
     """Of each set, a byte for each of ``SKETCH_BYTES`` bins: 0 if empty, else a code of its least hash."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     owner = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
-    hashes = spans.mix(column.flatten().to_numpy().view(np.uint32).astype(np.uint64))
+    hashes = spans.mix(column.flatten().to_numpy().astype(np.int64).view(np.uint64))
     place = owner * SKETCH_BYTES + (hashes >> np.uint64(40)).astype(np.int64) % SKETCH_BYTES
     least = np.full(len(column) * SKETCH_BYTES, 2**32, dtype=np.uint64)
     np.minimum.at(least, place, hashes & np.uint64(2**32 - 1))
@@ -341,10 +342,10 @@ def _sets(n: int):
         parts = []
         for part in spans.slices(column):
             hashes, edges = shingle_sets(spans.texts_of(part), n)
-            parts.append(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            parts.append(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    return arrow_udf(shingles, "array<int>")
+    return arrow_udf(shingles, "array<long>")
 
 
 def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
@@ -394,9 +395,10 @@ def keep_first(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     Rows count one by one, so that repeats of an id and rows without one lose their copies too.
     """
-    rows = _write(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    found = components(rows, shingle_words=5, id_col="_row", percent=80).select(F.col("id").alias("_row"), "component_id")
-    found = found.join(rows.select("_row", "doc_id"), "_row")
-    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
-    gone = found.join(first, "component_id").where("_row != first").select("_row")
-    return rows.join(gone, "_row", "left_anti").drop("_row")
+    row = free_name(docs, "row")
+    rows = _write(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    found = components(rows, shingle_words=5, id_col=row, percent=80).select(F.col("id").alias("node"), "component_id")
+    found = found.join(rows.select(F.col(row).alias("node"), "doc_id"), "node")
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))["node"].alias("first"))
+    gone = found.join(first, "component_id").where("node != first").select(F.col("node").alias(row))
+    return rows.join(gone, row, "left_anti").drop(row)

@@ -29,13 +29,18 @@ MIN_IMPORTANCE = 0.15
 FULL_BITS = 5.0
 POOLED_PAGES = 20.0
 
-# Never article text, whatever the host: code, page furniture and controls.
-DROPPED = frozenset("script style noscript template head nav footer aside form button select textarea iframe svg "
-                    "object dialog menu".split())
-# Words in a class or id that name such a part.
+# Containers deeper than this count as part of the one at this depth.
+MAX_DEPTH = 64
+
+# Never article text, whatever the host: code and controls, which can stand within a sentence, and page furniture.
+HIDDEN = frozenset("script style noscript template button select textarea iframe svg object".split())
+DROPPED = frozenset("head nav footer aside form dialog menu".split())
+# Words in a class or id that name such a part, and words that may stand beside them.
 FURNITURE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                       "footer header menu nav navbar navigation newsletter notice popup promo related share sharing "
                       "sidebar social sponsor sponsored subscribe widget".split())
+NEUTRAL = frozenset("area bar block bottom box button buttons container content group inner item items left links list main outer "
+                    "page panel posts right section site slot top unit wrap wrapper".split())
 CONTAINERS = frozenset("html body main article section div ul ol dl table thead tbody tfoot tr header figure "
                        "details".split()) | DROPPED
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre address summary "
@@ -45,28 +50,40 @@ _ARTICLE = frozenset(["article", "main"])
 _WORD = re.compile(r"[a-z]+")
 
 
+def _names_furniture(attributes: list[tuple[str, str | None]]) -> bool:
+    """Does a class, id or role name a part of the page and nothing else? ``site-footer`` does, ``article-header`` doesn't."""
+    for name in " ".join(v for k, v in attributes if k in ("class", "id", "role") and v).lower().split():
+        words = set(_WORD.findall(name))
+        if words & FURNITURE and words <= FURNITURE | NEUTRAL:
+            return True
+    return False
+
+
 class _Page(HTMLParser):
     """Reads a page into text blocks, each with the places that enclose it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, int]] = []  # tag, place and number of each open container
+        self.drops: list[bool] = []  # does it hold no article text?
         self.children: dict[int, list[str]] = {}
         self.places: dict[int, str] = {}
         self.blocks: list[tuple[str, tuple[int, ...]]] = []
         self.parts: list[str] = []
         self.block = ""
+        self.block_drops = False
         self.dropped = 0
+        self.hidden: list[tuple[str, int]] = []  # tags whose content isn't text, and the containers around them
 
     def _end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             self.parts = []
             if text:
-                self.blocks.append((text, tuple(n for _, _, n in self.open)))
+                self.blocks.append((text, tuple(n for _, _, n in self.open[:MAX_DEPTH])))
                 if self.open:
                     self.children[self.open[-1][2]].append(self.block or "text")
-        self.block = ""
+        self.block, self.block_drops = "", False
 
     def _is_dropped(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
@@ -75,43 +92,63 @@ class _Page(HTMLParser):
             return False
         if tag == "header" and not any(t in _ARTICLE for t, _, _ in self.open):
             return True
-        names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v).lower()
-        return not FURNITURE.isdisjoint(_WORD.findall(names))
+        return _names_furniture(attributes)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in CONTAINERS:
+        if tag in HIDDEN:
+            self.hidden.append((tag, len(self.open)))
+        elif tag in CONTAINERS:
             self._end_block()
             name = next((v for k, v in attributes if k == "class" and v), "")
             label = tag + ("." + " ".join(sorted(name.replace("/", "|").split())) if name else "")  # "/" parts places
             if self.open:
                 self.children[self.open[-1][2]].append(label)
-            number = len(self.places)
-            place = (self.open[-1][1] + "/" if self.open else "") + label
-            self.places[number], self.children[number] = place, []
-            self.open.append((tag, place, number))
-            if self.dropped or self._is_dropped(tag, attributes):
-                self.dropped += 1
+            if len(self.open) < MAX_DEPTH:
+                number = len(self.places)
+                self.places[number], self.children[number] = (self.open[-1][1] + "/" if self.open else "") + label, []
+            else:
+                number = self.open[-1][2]
+            self.drops.append(self._is_dropped(tag, attributes))
+            self.dropped += self.drops[-1]
+            self.open.append((tag, self.places[number], number))
         elif tag in BLOCKS:
             self._end_block()
-            self.block = tag
+            self.block, self.block_drops = tag, _names_furniture(attributes)
         elif tag == "br":
             self.parts.append(" ")
 
+    def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag not in HIDDEN:
+            self.handle_starttag(tag, attributes)
+
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if tag in HIDDEN:
+            places = [i for i, (t, _) in enumerate(self.hidden) if t == tag]
+            del self.hidden[places[-1] if places else len(self.hidden):]
+        elif tag in BLOCKS:
             self._end_block()
         elif tag in CONTAINERS and any(t == tag for t, _, _ in self.open):
             self._end_block()
             while self.open:
-                closed = self.open.pop()[0]
-                self.dropped = max(0, self.dropped - 1)
-                if closed == tag:
+                self.dropped -= self.drops.pop()
+                if self.open.pop()[0] == tag:
                     break
+            # What was left open inside ends with its container.
+            self.hidden = [h for h in self.hidden if h[1] <= len(self.open)]
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped:
+        if not self.dropped and not self.hidden and not self.block_drops:
             self.parts.append(data)
 
+    # Browsers read any markup that starts with "<!" as a comment, up to the end of the page if nothing closes it.
+    def parse_html_declaration(self, i: int) -> int:
+        comment = self.rawdata.startswith("<!--", i)
+        end = self.rawdata.find("-->" if comment else ">", i + 2)
+        return end + (3 if comment else 1) if end >= 0 else len(self.rawdata)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        return self.parse_html_declaration(i)
+
 
 def parse(html: str | None) -> _Page:
     page = _Page()

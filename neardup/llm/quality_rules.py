@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from neardup.llm import spans, text_classifier
+from neardup.llm.columns import free_name
 from neardup.plans.context import read_table
 
 MIN_WORDS = 10
@@ -108,11 +109,11 @@ def with_verdict(docs: DataFrame, model: text_classifier.TextClassifier, text_co
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = read_table(spark, tables_dir, "documents")
-    model = train(docs, read_table(spark, tables_dir, "labels"))
+    model = text_classifier.quality_classifier(spark, tables_dir, TRAINING_ROWS)
     return with_verdict(docs.select("doc_id", "text"), model).select("doc_id", "quality_rules.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass, as learned from the labelled documents of the tables folder."""
-    model = train(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
-    return with_verdict(docs, model, out="_verdict").where("_verdict.kept").drop("_verdict")
+    model, verdict = text_classifier.quality_classifier(spark, tables_dir, TRAINING_ROWS), free_name(docs, "verdict")
+    return with_verdict(docs, model, out=verdict).where(F.col(verdict).kept).drop(verdict)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neardup.llm import spans, text_classifier
+from neardup.llm.columns import free_name
 from neardup.plans.context import read_table
 from neardup.session import scratch_path
 
@@ -47,15 +48,29 @@ def _prior_strength(groups: DataFrame) -> tuple[float, float]:
     return share, min(PRIOR_RANGE[1], max(PRIOR_RANGE[0], chance / between - 1 if between > 0 else PRIOR_RANGE[1]))
 
 
+def _prior_within(hosts: DataFrame) -> float:
+    """How many rows a host's share counts as for its paths, from how much paths differ within their hosts."""
+    own = F.col("good") / F.col("n")
+    row = hosts.agg(F.sum(F.col("squares") - F.col("good") * own).alias("spread"), F.sum((F.col("paths") - 1) * own * (1 - own)).alias("chance"),
+                    F.sum(F.col("n") - F.col("n2") / F.col("n")).alias("weight"), F.sum(F.col("n") * own * (1 - own)).alias("all"),
+                    F.sum("n").alias("n")).first()
+    if not row.n or not row["all"]:
+        return PRIOR_RANGE[1]
+    between = (row.spread - row.chance) / max(1e-9, row.weight)
+    return min(PRIOR_RANGE[1], max(PRIOR_RANGE[0], row["all"] / row.n / between - 1 if between > 0 else PRIOR_RANGE[1]))
+
+
 def site_evidence(labelled: DataFrame) -> DataFrame:
     """``host, path, site_log_odds`` from ``host, path, label`` rows: each path's posterior against the global share.
 
     A row with a null path has the host's own, for its paths without labels.
     """
     paths = labelled.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("label").alias("good"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.count("*").alias("paths"),
+                                      F.sum(F.col("good") * F.col("good") / F.col("n")).alias("squares"),
+                                      F.sum(F.col("n") * F.col("n")).alias("n2"))
     share, host_prior = _prior_strength(hosts)
-    _, path_prior = _prior_strength(paths)
+    path_prior = _prior_within(hosts)
     of_host = hosts.select("host", ((F.col("good") + share * host_prior) / (F.col("n") + host_prior)).alias("host_share"))
     posterior = (F.col("good") + F.col("host_share") * path_prior) / (F.col("n") + path_prior)
     shares = paths.join(of_host, "host").select("host", "path", posterior.alias("share")).union(
@@ -76,13 +91,14 @@ def _place(column: str) -> Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_col: str = "lang",
-          id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS) -> SiteQuality:
+          id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS,
+          classifier: text_classifier.TextClassifier | None = None) -> SiteQuality:
     """Learn from ``labels``, which has ``quality`` 0 or 1 for some ids of ``docs``.
 
-    The classifier is fitted on about ``rows`` documents of each kind; the site
+    The classifier, unless one is given, is fitted on about ``rows`` documents of each kind; the site
     evidence counts all labels.
     """
-    model = text_classifier.fit(text_classifier.labelled_texts(docs, labels, "quality", rows, id_col, text_col))
+    model = classifier or text_classifier.fit(text_classifier.labelled_texts(docs, labels, "quality", rows, id_col, text_col))
     known = labels.select(F.col(id_col).alias("id"), F.col("quality").alias("label")).where("label in (0, 1)")
     places = docs.select(F.col(id_col).alias("id"), _place(host_col).alias("host"), _place(path_col).alias("path"))
     # Written, so that the planner sees its true size and sends it whole to the documents only while it is small.
@@ -104,16 +120,18 @@ def with_quality(docs: DataFrame, learned: SiteQuality, host_col: str = "source"
     def score(column: pa.Array) -> pa.Array:
         return spans.by_slice(column, lambda t: model.log_odds(t, text_classifier.Words.of(t)))
 
-    sites = learned.sites.toDF("_host", "_path", "_site")
-    scored = docs.withColumn("_text", spans.double_udf(score)(F.col(text_col)))
-    joined = scored.join(sites, (_place(host_col) == F.col("_host")) & (_place(path_col) == F.col("_path")), "left")
-    hosts = learned.sites.where("path is null").select(F.col("host").alias("_any"), F.col("site_log_odds").alias("_host_site"))
-    joined = joined.join(hosts, _place(host_col) == F.col("_any"), "left")
-    site = F.coalesce(F.col("_site"), F.col("_host_site"), F.lit(0.0))
-    chance = text_classifier.probability(F.col("_text") + site)
+    # Everything the joins need stands in structs of free names, so that no input column clashes.
+    own, near, any_ = (free_name(docs, n) for n in ("text_score", "path_site", "host_site"))
+    scored = docs.withColumn(own, spans.double_udf(score)(F.col(text_col)))
+    paths = learned.sites.where("path is not null").select(F.struct("host", "path", "site_log_odds").alias(near))
+    hosts = learned.sites.where("path is null").select(F.struct("host", "site_log_odds").alias(any_))
+    joined = scored.join(paths, (_place(host_col) == F.col(near).host) & (_place(path_col) == F.col(near).path), "left")
+    joined = joined.join(hosts, _place(host_col) == F.col(any_).host, "left")
+    site = F.coalesce(F.col(near).site_log_odds, F.col(any_).site_log_odds, F.lit(0.0))
+    chance = text_classifier.probability(F.col(own) + site)
     return joined.withColumn(out, F.struct(
-        F.col("_text").alias("text_log_odds"), site.alias("site_log_odds"), chance.alias("probability"),
-        (chance >= MIN_PROBABILITY).alias("kept"))).drop("_text", "_host", "_path", "_site", "_any", "_host_site")
+        F.col(own).alias("text_log_odds"), site.alias("site_log_odds"), chance.alias("probability"),
+        (chance >= MIN_PROBABILITY).alias("kept"))).drop(own, near, any_)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,5 +142,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents judged good, with site evidence, as learned from the labelled documents of the tables folder."""
-    learned = learn(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
-    return with_quality(docs, learned, out="_verdict").where("_verdict.kept").drop("_verdict")
+    model, verdict = text_classifier.quality_classifier(spark, tables_dir, TRAINING_ROWS), free_name(docs, "verdict")
+    learned = learn(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")), classifier=model)
+    return with_quality(docs, learned, out=verdict).where(F.col(verdict).kept).drop(verdict)

@@ -18,6 +18,8 @@ from pyspark.sql.functions import arrow_udf
 # Bytes of text handled at once; temporary arrays take about 40 times as much.
 SLICE_BYTES = 2 << 20
 
+# Items of a range that are hashed as one sum.
+_PART = 256
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -80,8 +82,21 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """64-bit hash of each range ``[start, end)`` of bytes or code points; equal ranges give equal hashes.
 
     A running sum of codes times powers of an odd number gives the sum of any
-    range; the inverse power takes its position out again.
+    range; the inverse power takes its position out again. In such sums, long
+    patterns of two symbols can cancel out. Ranges over ``_PART`` items are
+    therefore hashed part by part, and the parts' hashes are mixed and added.
     """
+    parts = np.maximum(1, -(-(ends - starts) // _PART))
+    if len(parts) and parts.max() > 1:
+        first = np.cumsum(parts) - parts
+        nth = np.arange(parts.sum()) - np.repeat(first, parts)
+        low = np.repeat(starts, parts) + nth * _PART
+        found = _short_range_hashes(data, low, np.minimum(low + _PART, np.repeat(ends, parts)))
+        return np.add.reduceat(np.where(nth > 0, mix(found + nth.astype(np.uint64) * _ODD), found), first)
+    return _short_range_hashes(data, starts, ends)
+
+
+def _short_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers, back = _powers(int(_ODD), len(data)), _powers(pow(int(_ODD), -1, 2**64), len(data) + 1)
     codes = _BYTE_CODES[data] if data.dtype == np.uint8 else (data + np.uint64(1)) * _MIX
     sums = np.zeros(len(data) + 1, dtype=np.uint64)

@@ -7,15 +7,17 @@ sample reaches the driver as bounded vectors and never as texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from neardup.llm import spans
+from neardup.plans.context import read_table
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -89,23 +91,25 @@ def sample_by_class(labelled: DataFrame, label_col: str, per_class: int | dict[i
                     key_col: str = "doc_id") -> DataFrame:
     """About ``per_class`` rows of each label, chosen by a hash of the key; rows without a label go.
 
-    The labels must be few, since their counts come to the driver.
+    ``weight`` tells how many labelled rows each one stands for. The labels must
+    be few, since their counts come to the driver.
     """
     known = labelled.where(F.col(label_col).isNotNull())
     counts = known.groupBy(label_col).count().collect()
-    if not counts:
-        return known
+    weight = F.lit(1.0)
     place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key_col)), F.lit(1 << 20)) / float(1 << 20)
     chosen = F.lit(False)
     for label, n in counts:
         rows = per_class.get(label, 0) if isinstance(per_class, dict) else per_class
-        chosen = chosen | ((F.col(label_col) == F.lit(label)) & (place < F.lit(rows / n)))
-    return known.where(chosen)
+        own = F.col(label_col) == F.lit(label)
+        chosen = chosen | (own & (place < F.lit(rows / n)))
+        weight = F.when(own, F.lit(max(1.0, n / max(1, rows)))).otherwise(weight)
+    return known.where(chosen).withColumn("weight", weight)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int | dict[int, int],
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, label, text`` of a sample of labelled documents, about ``per_class`` for each label.
+    """``id, label, weight, text`` of a sample of labelled documents, about ``per_class`` for each label.
 
     An id labelled twice takes its greatest label. The sample's ids are bounded
     by ``per_class``, so they are sent to the documents instead of moving texts.
@@ -116,6 +120,24 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, per_class
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
 
+def quality_classifier(spark: SparkSession, tables_dir: str, rows: int) -> TextClassifier:
+    """A classifier of good quality (``labels.quality`` = 1), fitted on about ``rows`` documents of each kind.
+
+    Jobs that follow each other share it as long as the files of both tables stay the same.
+    """
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    files = docs.select("_metadata.*").union(labels.select("_metadata.*")).select(
+        F.xxhash64("file_path", "file_size", "file_modification_time").alias("file")).distinct()
+    key = (spark.sparkContext.applicationId, tables_dir, rows, files.agg(F.sum(F.col("file").cast("decimal(20, 0)"))).first()[0])
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = fit(labelled_texts(docs, labels, "quality", rows))
+    return _latest[key]
+
+
+_latest: dict[tuple, TextClassifier] = {}
+
+
 @dataclass
 class TextClassifier:
     """Weights of n-gram and word buckets; ``slope`` and ``offset`` turn a sum into a calibrated log-odds."""
@@ -140,9 +162,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35, 35)))
 
 
-def calibrate(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def calibrate(sums: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> tuple[float, float]:
     """Slope and offset of a logistic curve from sums to 0/1 labels, by damped Newton steps.
 
+    ``weights`` are the labelled rows that each one stands for, so that the curve follows the labels' true shares.
     The targets stay a little short of 0 and 1, so separable labels give a finite slope.
     """
     positive, negative = int(labels.sum()), int((1 - labels).sum())
@@ -150,28 +173,48 @@ def calibrate(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         return 1.0, 0.0
     spread = float(np.std(sums)) or 1.0
     target = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
+    weights = np.ones(len(sums)) if weights is None else weights / weights.mean()
     x, beta = np.stack([sums / spread, np.ones(len(sums))], axis=1), np.zeros(2)
     for _ in range(50):
         p = _sigmoid(x @ beta)
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
-        beta = beta - np.clip(np.linalg.solve(hessian, x.T @ (p - target)), -1, 1)
+        hessian = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
+        beta = beta - np.clip(np.linalg.solve(hessian, x.T @ (weights * (p - target))), -1, 1)
     return float(beta[0]) / spread, float(beta[1])
 
 
 def fit(sample: DataFrame, epochs: int = 12, seed: int = 3) -> TextClassifier:
-    """Train on ``id, label, text`` rows with label 0 or 1 (a bounded sample; see ``labelled_texts``).
+    """Train on ``id, label, text`` rows with label 0 or 1, and their ``weight`` if there is one.
 
-    A fifth of the rows is held back to calibrate on. Without rows of both
-    labels the classifier answers with the rows' own rate, 0.5 if there are none.
+    The sample must be bounded (see ``labelled_texts``), since one task trains on it; only the weights reach the
+    driver. A fifth of the rows is held back to calibrate on. Without rows of both labels the classifier answers with
+    the rows' own rate, 0.5 if there are none.
     """
     features = arrow_udf(text_features, "struct<buckets:array<int>,shares:array<float>>")
-    rows = sample.select("id", "label", features("text").alias("f")).select(
-        "id", "label", "f.buckets", "f.shares").toArrow().sort_by("id")
-    labels = rows["label"].to_numpy().astype(np.int64)
+    weight = F.col("weight") if "weight" in sample.columns else F.lit(1.0)
+    rows = sample.select("id", "label", weight.alias("weight"), features("text").alias("f")).select("id", "label", "weight", "f.*")
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if len(batch)]
+        if found:
+            model = _trained(pa.Table.from_batches(found).sort_by("id"), epochs, seed)
+            yield pa.record_batch([[model.grams.tobytes()], [model.words.tobytes()], [model.bias], [model.slope], [model.offset]],
+                                  ["grams", "words", "bias", "slope", "offset"])
+
+    found = rows.repartition(1).mapInArrow(train, "grams binary, words binary, bias double, slope double, offset double").first()
+    if found is None:
+        return _constant(0.5)
+    return TextClassifier(*(np.frombuffer(bytes(x), dtype=np.float32) for x in found[:2]), *found[2:])
+
+
+def _constant(rate: float) -> TextClassifier:
+    return TextClassifier(*np.zeros((2, BUCKETS), dtype=np.float32), float(np.log(rate / (1 - rate))), 1.0, 0.0)
+
+
+def _trained(rows: pa.Table, epochs: int, seed: int) -> TextClassifier:
+    labels, counts = rows["label"].to_numpy().astype(np.int64), rows["weight"].to_numpy()
     weights = np.zeros(2 * BUCKETS)
     if len(np.unique(labels)) < 2:
-        rate = (labels.sum() + 1) / (len(labels) + 2)
-        return TextClassifier(weights[:BUCKETS], weights[BUCKETS:], float(np.log(rate / (1 - rate))), 1.0, 0.0)
+        return _constant((labels.sum() + 1) / (len(labels) + 2))
     lists = rows["buckets"].combine_chunks()
     offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
     buckets = lists.flatten().to_numpy()
@@ -202,7 +245,7 @@ def fit(sample: DataFrame, epochs: int = 12, seed: int = 3) -> TextClassifier:
             weights[kinds] -= 0.3 * slope / np.sqrt(squares[kinds])
             bias_square += error.sum() ** 2
             bias -= 0.3 * error.sum() / np.sqrt(bias_square)
-    slope, offset = calibrate(sums(held), labels[held])
+    slope, offset = calibrate(sums(held), labels[held], counts[held])
     weights = weights.astype(np.float32)
     return TextClassifier(weights[:BUCKETS], weights[BUCKETS:], bias, slope, offset)
 

@@ -166,7 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: dict[int, int] | None = None
     """Fit the field on a bounded sample of ``labels.toxic``; without toxic examples it finds nothing toxic."""
     features = arrow_udf(_features, "struct<words:array<long>,prefixes:array<long>>")
     table = labelled_texts(docs, labels, "toxic", rows or TRAINING_ROWS).select(
-        "id", "label", features("text").alias("f")).select("id", "label", "f.*").toArrow().sort_by("id")
+        "id", "label", "weight", features("text").alias("f")).select("id", "label", "weight", "f.*").toArrow().sort_by("id")
     label = table["label"].to_numpy().astype(np.int64)
     lists = table["words"].combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -201,7 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: dict[int, int] | None = None
                        float(weights[-1]), transition, 1.0, 0.0)
     highest = _highest(field.marginals(hashes, prefixes, first), owner, len(label))
     if answer.any():
-        field.slope, field.offset = calibrate(highest, label)
+        field.slope, field.offset = calibrate(highest, label, table["weight"].to_numpy())
     return field
 
 

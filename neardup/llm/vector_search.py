@@ -12,6 +12,8 @@ pair of blocks is one group of work, and a query's best of all blocks are merged
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,23 +51,27 @@ class Lines:
         self.order = np.argsort(projected, axis=0, kind="stable").T.copy()
         self.sorted = np.take_along_axis(projected.T, self.order, axis=1)
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """At least ``wanted`` rows (or all) that collide with the query on enough lines."""
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query, at least ``wanted`` rows (or all) that collide with it on enough lines."""
         lines, n = self.order.shape
-        centre = (_unit(query[None]) @ self.directions)[0]
-        counts, radius = np.zeros(n, dtype=np.int64), FIRST_RADIUS
-        low = high = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centre)])
-        while True:
-            wider_low = np.array([np.searchsorted(row, c - radius) for row, c in zip(self.sorted, centre)])
-            wider_high = np.array([np.searchsorted(row, c + radius, side="right") for row, c in zip(self.sorted, centre)])
-            new = [self.order[i, a:b] for i, (a, b) in enumerate(zip(wider_low, low))]
-            new += [self.order[i, a:b] for i, (a, b) in enumerate(zip(high, wider_high))]
-            counts += np.bincount(np.concatenate(new), minlength=n)
-            low, high = wider_low, wider_high
-            found = np.flatnonzero(counts >= COLLISION_SHARE * lines)
-            if len(found) >= min(wanted, n):
-                return found
-            radius *= WIDENING
+        centres = (_unit(queries) @ self.directions).T
+        counts, radius = np.zeros((len(queries), n), dtype=np.int16), FIRST_RADIUS
+        low = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centres)])
+        high, left = low.copy(), np.arange(len(queries))
+        while len(left):
+            wider_low = np.array([np.searchsorted(row, c - radius) for row, c in zip(self.sorted, centres[:, left])])
+            wider_high = np.array([np.searchsorted(row, c + radius, side="right") for row, c in zip(self.sorted, centres[:, left])])
+            done = np.zeros(len(left), dtype=bool)
+            for at, q in enumerate(left):
+                new = [row[a:b] for row, a, b in zip(self.order, wider_low[:, at], low[:, q])]
+                new += [row[a:b] for row, a, b in zip(self.order, high[:, q], wider_high[:, at])]
+                counts[q] += np.bincount(np.concatenate(new), minlength=n).astype(np.int16)
+                found = np.flatnonzero(counts[q] >= COLLISION_SHARE * lines)
+                if len(found) >= min(wanted, n):
+                    done[at] = True
+                    yield q, found
+            low[:, left], high[:, left] = wider_low, wider_high
+            left, radius = left[~done], radius * WIDENING
 
 
 def _search(k: int):
@@ -78,8 +84,8 @@ def _search(k: int):
             data, names = vectors[rows], ids[rows]
             lines = Lines(data)
             wanted = max(k + 1, int(VERIFIED_SHARE * len(rows)))
-            for q in queries:
-                near = lines.candidates(vectors[q], wanted)
+            for at, near in lines.candidates(vectors[queries], wanted):
+                q = queries[at]
                 near = near[names[near] != ids[q]]
                 score = cosines(data[near], vectors[q])
                 best = np.lexsort((names[near], -score))[:k]
@@ -102,18 +108,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each row that is a query.
 
     A row is never its own neighbour. Ties go to the smaller id. Rows whose
-    vector is null, zero or not finite, or whose length isn't the most common
-    one, take no part; a repeated row counts once. The blocks grow in number
+    vector is null, zero or not finite take no part; a repeated row counts once.
+    Vectors of different lengths are an error. The blocks grow in number
     with the table, never in size.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).dropDuplicates(["id"])
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("is_query").alias("asks"))
-    most = sizes.orderBy(F.desc("n"), "size").first()
-    width, n, asks = most if most else (0, 0, 0)
+    least, most, n, asks = rows.agg(F.min(F.size("vector")), F.max(F.size("vector")), F.count("*"), F.count_if("is_query")).first()
+    if least != most:
+        raise ValueError(f"vectors of {least} to {most} components can't be compared")
     blocks, query_blocks = max(1, -(-n // BLOCK_ROWS)), max(1, -(-asks // BLOCK_ROWS))
-    rows = rows.where(F.size("vector") == width)
     place = F.xxhash64("id")
     data = rows.select("id", "vector", F.lit(False).alias("is_query"), F.pmod(place, F.lit(blocks)).alias("block"),
                        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
