@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neardup.operators.signatures import SignatureGroups
+from neardup.session import saved
 
 
 def group_edges(group_matches: DataFrame) -> DataFrame:
@@ -77,14 +78,14 @@ class ClusterSet:
 
 
 def cluster_set(groups: SignatureGroups, group_matches: DataFrame) -> ClusterSet:
-    nb = group_neighborhoods(groups, group_matches)
-    distinct = nb.groupBy("gids").agg(F.min("gid").alias("cid"))
-    generated = nb.join(distinct, "gids").select("gid", "cid")
+    nb = saved(group_neighborhoods(groups, group_matches), "group-neighborhoods")
+    distinct = saved(nb.groupBy("gids").agg(F.min("gid").alias("cid")), "distinct-neighborhoods")
+    generated = saved(nb.join(distinct, "gids").select("gid", "cid"), "generated-clusters")
     docs = _expand_gid_sets(distinct, "cid", groups)
     clusters = (distinct.join(docs, "cid")
                 .select("cid", "gids", F.size("gids").cast("long").alias("n_groups"), "members",
                         F.size("members").cast("long").alias("size")))
-    return ClusterSet(clusters, generated, groups.unsigned)
+    return ClusterSet(saved(clusters, "clusters"), generated, groups.unsigned)
 
 
 def distinct_clusters(groups: SignatureGroups, group_matches: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from neardup import params
 from neardup.functions.signature import minhash_signature
+from neardup.session import saved
 
 
 def minhash_signatures(docs: DataFrame, k: int = params.K, n: int = params.N, seed: int = params.SEED,
@@ -42,10 +43,8 @@ class SignatureGroups:
     unsigned: DataFrame
     n: int
 
-    def persist(self) -> "SignatureGroups":
-        self.groups = self.groups.persist()
-        self.members = self.members.persist()
-        return self
+    def saved(self) -> "SignatureGroups":
+        return SignatureGroups(saved(self.groups, "signature-groups"), saved(self.members, "group-members"), self.unsigned, self.n)
 
 
 def signature_groups(signatures: DataFrame, n: int = params.N) -> SignatureGroups:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from neardup import params
 from neardup.operators import lsh
 from neardup.operators.signatures import SignatureGroups, minhash_signatures, signature_groups
+from neardup.session import saved
 from neardup.sources.corpus import current_corpus, read_articles, read_collections
 
 
@@ -65,10 +66,9 @@ def matching(docs: DataFrame, k: int = params.K, n: int = params.N, seed: int =
 
     With ``bands`` None the band count is the lossless one for the threshold
     (20 at the defaults), so the matches equal those of comparing every pair.
-    Signatures are persisted: the signing UDF is the costliest step and its
-    output is read by several joins.
+    Signatures, groups and matches are saved, since several joins read each.
     """
-    sigs = minhash_signatures(docs, k, n, seed, id_col, text_col).persist()
-    groups = signature_groups(sigs, n).persist()
-    matches = lsh.group_matches(groups, threshold, bands)
+    sigs = saved(minhash_signatures(docs, k, n, seed, id_col, text_col), "signatures")
+    groups = signature_groups(sigs, n).saved()
+    matches = saved(lsh.group_matches(groups, threshold, bands), "group-matches")
     return Matching(docs, sigs, groups, matches, k, n, seed, threshold)

@@ -22,6 +22,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def release_cached_tables(request):
+    """Queries cache tables; a session of hundreds of tests must not keep them all."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """Folder holding sf0.001, sf0.01, sf0.1 and odd."""

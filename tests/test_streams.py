@@ -6,9 +6,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from neardup.operators.alerts import earliest_alert_per_arrival, first_earlier_matches
 from neardup.plans import clustering
 from neardup.streaming import jobs
+from neardup.streaming.bandindex import KeyedTable
 from tests import brute_force as ref
 
 
@@ -72,3 +75,30 @@ def test_signatures_and_vocabulary_follow_the_current_version(spark, small_dir,
     jobs.run_vocabulary_counts(jobs.read_log_stream(spark, str(tmp_path / "log"), files_per_batch=1), paths)
     expected = collections.Counter(w for t in corpus.values() for w in ref.tokens(t))
     assert {r.term: r.n for r in jobs.read_vocabulary_counts(spark, paths.output).collect()} == expected
+
+
+def test_alerts_follow_late_arrivals_and_come_once(spark, log, run, small_dir, tmp_path):
+    """Newest rows come first, so matches move earlier; then a file comes again as a whole."""
+    paths = run(jobs.run_duplicate_alerts)
+    arrivals = jobs.arrival_rows(spark.read.parquet(os.path.join(small_dir, "articles.parquet")))
+    expected = earliest_alert_per_arrival(first_earlier_matches(arrivals)).collect()
+    found = jobs.read_duplicate_alerts(spark, paths.output).collect()
+    assert expected and sorted(found) == sorted(expected)
+    written = spark.read.parquet(paths.output).drop("batch")
+    assert written.count() == written.distinct().count()
+    pq.write_table(log.slice(0, 50), tmp_path / "log" / "again.parquet")
+    jobs.run_duplicate_alerts(jobs.read_log_stream(spark, str(tmp_path / "log"), files_per_batch=1), paths)
+    assert spark.read.parquet(f"{paths.output}/batch=4").isEmpty()
+
+
+def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), "key", "key string, n int", folders=16)
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(200)], table.schema)
+    for batch in range(3):
+        table.write(rows.where(F.col("n") % 3 == batch), batch)
+    wanted = spark.createDataFrame([("k4",), ("k5",)], "key string")
+    own = {r[0] for r in wanted.select(F.pmod(F.xxhash64("key"), F.lit(16))).collect()}
+    for file in (tmp_path / "table").glob("batch=*/folder=*/*.parquet"):
+        if int(file.parent.name.removeprefix("folder=")) not in own:
+            file.write_bytes(b"made up, to show that nobody reads it")
+    assert [tuple(r) for r in table.of(wanted, last=1).collect()] == [("k4", 4)]  # k5 is in a later batch
