@@ -85,7 +85,7 @@ def item_hashes(sets: DataFrame) -> DataFrame:
 
 
 def rarest_items(items: DataFrame, threshold: float) -> DataFrame:
-    """Of each set's ``items`` (``id, size, h``), the few rarest.
+    """Of each set's ``items`` (``id, size, h``), the few rarest, with their ``place`` (from 1) in rare-first order.
 
     A set that shares at least the ``threshold`` part of its items with another
     shares one of these.  Items that no other set holds take their places but
@@ -95,7 +95,7 @@ def rarest_items(items: DataFrame, threshold: float) -> DataFrame:
     rare_first = Window.partitionBy("id").orderBy("n_holders", "h")
     placed = items.join(holders, "h").withColumn("place", F.row_number().over(rare_first))
     return placed.where((F.col("place") <= prefix_length(F.col("size"), threshold)) & (F.col("n_holders") > 1)).select(
-        "id", "size", "h")
+        "id", "size", "h", "place")
 
 
 def similar_set_pairs(sets: DataFrame, threshold: float, inclusive: bool = False) -> DataFrame:
@@ -106,12 +106,16 @@ def similar_set_pairs(sets: DataFrame, threshold: float, inclusive: bool = False
     s = sets.where(F.size("sset") > 0).select("id", "sset")
     rarest = rarest_items(item_hashes(s), threshold)
     lo = max(threshold - EPS, 0.0)
+    # All that two sets share comes from their first common item on, so the shorter rest after it must be long enough.
+    # Later common items may fail this; the first one of a similar pair never does.
+    enough = F.lit(lo / (1 + lo)) * (F.col("la") + F.col("lb"))
+    reachable = 1 + F.least(F.col("la") - F.col("pa"), F.col("lb") - F.col("pb")) >= enough
     # A collision of hashes only adds a candidate, and every candidate is
     # verified on the exact sets below.
-    cand = (rarest.select(F.col("id").alias("a"), F.col("size").alias("la"), "h")
-            .join(rarest.select(F.col("id").alias("b"), F.col("size").alias("lb"), "h"), "h")
+    cand = (rarest.select(F.col("id").alias("a"), F.col("size").alias("la"), F.col("place").alias("pa"), "h")
+            .join(rarest.select(F.col("id").alias("b"), F.col("size").alias("lb"), F.col("place").alias("pb"), "h"), "h")
             .where((F.col("a") < F.col("b"))
-                   & (F.least("la", "lb").cast("double") >= F.lit(lo) * F.greatest("la", "lb")))
+                   & (F.least("la", "lb").cast("double") >= F.lit(lo) * F.greatest("la", "lb")) & reachable)
             .select("a", "b").distinct())
     sa = s.select(F.col("id").alias("a"), F.col("sset").alias("sa"))
     sb = s.select(F.col("id").alias("b"), F.col("sset").alias("sb"))

@@ -33,15 +33,19 @@ def pack_text_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_into_corpus(corpus: DataFrame, packed: DataFrame) -> DataFrame:
-    """``(doc_id, text, collection, source, updated_at)``: packed files upserted by doc_id."""
-    c = corpus.select("doc_id", F.col("text").alias("c_text"), "collection", "ingested_at")
+    """``(doc_id, text, collection, source, updated_at)``: packed files upserted by doc_id.
+
+    Documents that stay keep the ``source`` of ``corpus``, if it has that column.
+    """
+    stored = F.col("source") if "source" in corpus.columns else F.lit("articles")
+    c = corpus.select("doc_id", F.col("text").alias("c_text"), "collection", "ingested_at", stored.alias("c_source"))
     p = packed.select("doc_id", F.col("text").alias("p_text"), "modification_time", F.lit(True).alias("in_p"))
     j = c.join(p, "doc_id", "full")
     from_p = F.coalesce(F.col("in_p"), F.lit(False))
     return j.select("doc_id",
                     F.when(from_p, F.col("p_text")).otherwise(F.col("c_text")).alias("text"),
                     "collection",
-                    F.when(from_p, F.lit("incoming")).otherwise(F.lit("articles")).alias("source"),
+                    F.when(from_p, F.lit("incoming")).otherwise(F.col("c_source")).alias("source"),
                     F.when(from_p, F.col("modification_time")).otherwise(F.col("ingested_at")).alias("updated_at"))
 
 

@@ -20,8 +20,10 @@ from neardup.operators import lsh
 from neardup.operators import validation as vd
 from neardup.operators import vocabulary as vc
 from neardup.plans import context, duplicates
-from neardup.plans.ingest import audit_files, merge_into_corpus
-from neardup.sources import clusterfiles, files
+from neardup.plans.ingest import audit_files, changed_clusters, merge_into_corpus, with_changes
+from neardup.plans.validation import judged_runs
+from neardup.session import saved
+from neardup.sources import clusterfiles, files, stored
 from neardup.sources.corpus import current_corpus, read_articles
 
 
@@ -120,14 +122,56 @@ def audit_job(spark: SparkSession, source_dir: str, articles_path: str, output:
     return {r["outcome"]: r["count"] for r in spark.read.parquet(output).groupBy("outcome").count().collect()}
 
 
-def merge_job(spark: SparkSession, articles_path: str, packed: DataFrame, output: str) -> dict:
-    """Upsert packed files (``doc_id, text, modification_time``) into the corpus; write the merged table."""
-    corpus = _corpus(spark, articles_path)
-    merged = merge_into_corpus(corpus, packed).persist()
-    replaced = merged.where(F.col("source") == "incoming").join(corpus.select("doc_id"), "doc_id", "left_semi").count()
-    inserted = merged.where(F.col("source") == "incoming").count() - replaced
-    merged.write.mode("overwrite").parquet(output)
-    return {"inserted": inserted, "replaced": replaced}
+def corpus_job(spark: SparkSession, articles_path: str, store: str) -> dict:
+    """Write the current corpus of an article log as the stored corpus table under ``store``."""
+    docs = current_corpus(read_articles(spark, articles_path)).select(
+        "doc_id", "text", "collection", F.lit("articles").alias("source"), F.col("ingested_at").alias("updated_at"))
+    return {"n_docs": stored.write_next(docs, f"{store}/corpus").count()}
+
+
+def merge_job(spark: SparkSession, source_dir: str, store: str) -> dict:
+    """Merge the ``.txt`` files of a directory into the stored corpus table by name."""
+    listing = files.read_file_listing(spark, source_dir)
+    counts = files.pack_counts(listing, source_dir).first()
+    packed = files.decode_files(files.taken_files(listing, source_dir)).where("valid").select("doc_id", "text", "modification_time")
+    corpus = stored.read_latest(spark, f"{store}/corpus")
+    if corpus is None:
+        corpus = spark.createDataFrame([], "doc_id string, text string, collection string, source string, updated_at timestamp")
+    merged = merge_into_corpus(corpus.withColumnRenamed("updated_at", "ingested_at"), packed)
+    stored.write_next(merged, f"{store}/corpus")
+    replaced = packed.join(corpus.select("doc_id"), "doc_id", "left_semi").count()
+    n_packed = counts["n_found"] - (counts["n_dropped"] or 0)
+    return {"n_found": counts["n_found"], "n_dropped": counts["n_dropped"] or 0, "inserted": n_packed - replaced, "replaced": replaced}
+
+
+def refresh_clusters_job(spark: SparkSession, store: str, k: int = params.K) -> dict:
+    """Cluster the stored corpus, bring the stored clusters up to date, and write the cluster file and the verdict lists."""
+    docs = stored.read_latest(spark, f"{store}/corpus").select("doc_id", "text")
+    m = context.matching(docs, k, bands=params.BANDS)
+    found = cl.cluster_set(m.groups, m.matches).members()
+    before = stored.read_latest(spark, f"{store}/clusters")
+    before = found.limit(0) if before is None else before
+    changes = saved(changed_clusters(before, found), "cluster-changes")
+    clusters = stored.write_next(with_changes(before, changes), f"{store}/clusters")
+    clusterfiles.write_cluster_file(clusters, f"{store}/cluster_file")
+    verdicts = saved(vd.cluster_verdicts(clusters, docs, [], k), "verdicts")
+    stored.write_verdict_lists(verdicts, f"{store}/verdicts")
+    n = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    judged = verdicts.agg(*[F.count_if(c).alias(c) for c in ("valid", "valid_any", "valid_all")]).first()
+    return {"n_clusters": clusters.count(), "added": n.get("added", 0), "removed": n.get("removed", 0), **judged.asDict()}
+
+
+def update_job(spark: SparkSession, source_dir: str, store: str) -> dict:
+    """The whole way of new files: merge them into the stored corpus, then refresh and check the stored clusters."""
+    return {"merge": merge_job(spark, source_dir, store), "clusters": refresh_clusters_job(spark, store)}
+
+
+def validate_runs_job(spark: SparkSession, tables_dir: str, output: str) -> dict:
+    """Write the clusters of all earlier runs as lists by run and verdict; the figures are clusters by run."""
+    _, verdicts = judged_runs(spark, tables_dir)
+    verdicts = saved(verdicts, "verdicts")
+    stored.write_verdict_lists(verdicts, output)
+    return {r["run_id"]: r["count"] for r in verdicts.groupBy("run_id").count().collect()}
 
 
 def deduplicate_job(spark: SparkSession, articles_path: str, output: str) -> dict:
@@ -155,6 +199,10 @@ def main(argv: list[str] | None = None) -> None:
         "pack": (pack_job, ["source_dir", "output"]),
         "directory": (directory_job, ["source_dir", "output"]),
         "audit": (audit_job, ["source_dir", "articles_path", "output"]),
+        "corpus": (corpus_job, ["articles_path", "store"]),
+        "merge": (merge_job, ["source_dir", "store"]),
+        "update": (update_job, ["source_dir", "store"]),
+        "validate-runs": (validate_runs_job, ["tables_dir", "output"]),
         "deduplicate": (deduplicate_job, ["articles_path", "output"]),
     }
     for name, (_, arguments) in jobs.items():

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from neardup.session import scratch_path
+
 TEXT = "org.apache.hadoop.io.Text"
 CORPUS_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType(), False),
                               T.StructField("text", T.StringType(), True)])
@@ -60,15 +62,36 @@ def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """``(path, modification_time, length, content)`` of the ``.txt`` files of a real directory.
 
     ``path`` is the file's name under ``source_dir`` as given, so relative
-    folders and ones without a scheme work too.
+    folders and ones without a scheme work too. Subfolders are not read.
 
-    Spark's file source skips names starting with ``_`` or ``.``, and reads
-    no subfolders here.
+    Spark's file source skips empty files and names starting with ``_`` or
+    ``.``. Empty files are added from the folder's listing. Hidden ones are
+    copied to the shared scratch folder under names that Spark reads.
     """
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt")
-            .option("recursiveFileLookup", "false").load(source_dir)
-            .select(F.concat(F.lit(source_dir.rstrip("/") + "/"), file_name("path")).alias("path"), "modificationTime", "length", "content")
-            .withColumnRenamed("modificationTime", "modification_time"))
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    conf = spark._jsc.hadoopConfiguration()
+    system = path(source_dir).getFileSystem(conf)
+    # Names alone tell most files apart, so only the few unusual ones come to the driver.
+    unusual = [(f.getPath(), f.getPath().getName(), f.getLen(), f.getModificationTime())
+               for f in system.listStatus(path(source_dir)) if f.isFile() and f.getPath().getName().endswith(".txt")
+               and (f.getLen() == 0 or f.getPath().getName()[0] in "._")]
+    columns = [F.concat(F.lit(source_dir.rstrip("/") + "/"), F.col("name")).alias("path"), "modification_time", "length", "content"]
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(source_dir).where("length > 0").select(
+        file_name("path").alias("name"), F.col("modificationTime").alias("modification_time"), "length", "content").select(*columns)
+    if not unusual:
+        return listing
+    hidden = scratch_path(spark, "hidden-files")
+    target = path(hidden).getFileSystem(conf)
+    target.mkdirs(path(hidden))
+    for i, (file, _, size, _) in enumerate(unusual):
+        if size:
+            spark._jvm.org.apache.hadoop.fs.FileUtil.copy(system, file, target, path(hidden, f"{i}.txt"), False, conf)
+    known = spark.createDataFrame([(f"{i}.txt", name, size, time) for i, (_, name, size, time) in enumerate(unusual)],
+                                  "copy string, name string, length long, time long")
+    contents = spark.read.format("binaryFile").load(hidden).select(file_name("path").alias("copy"), "content")
+    added = known.join(contents, "copy", "left").select("name", F.timestamp_millis("time").alias("modification_time"), "length",
+                                                        F.coalesce("content", F.lit("").cast("binary")).alias("content"))
+    return listing.unionByName(added.select(*columns))
 
 
 def write_packed(docs: DataFrame, path: str) -> None:

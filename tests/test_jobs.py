@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from neardup.plans import clustering, jobs, vocabulary
-from neardup.sources import clusterfiles, files
+from neardup.plans import clustering, jobs, validation, vocabulary
+from neardup.sources import clusterfiles, files, stored
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +51,17 @@ def test_pack_job_on_a_directory(spark, tmp_path):
     (src / "bad.txt").write_bytes(b"\xa3")  # made up for the test: a Latin-1 pound sign, not valid UTF-8
     (src / "X.TXT").write_bytes(b"upper")
     (src / "n.md").write_bytes(b"markdown")
+    (src / "empty.txt").write_bytes(b"")
+    (src / ".hidden.txt").write_bytes(b"hidden")
+    (src / "_draft.txt").write_bytes(b"draft")
+    (src / "_empty.txt").write_bytes(b"")
     (src / "sub" / "z.txt").write_bytes(b"nested")
     out = str(tmp_path / "packed")
     figures = jobs.pack_job(spark, str(src), out)
-    assert figures == {"n_found": 4, "n_dropped": 1}
+    assert figures == {"n_found": 8, "n_dropped": 1}
     got = {r.doc_id: r.text for r in files.read_packed(spark, out).collect()}
-    assert got == {"a.txt": "one\r\ntwo\n", "b c.txt": "spaced name", "bom.txt": "\ufeffmarked"}
+    assert got == {"a.txt": "one\r\ntwo\n", "b c.txt": "spaced name", "bom.txt": "\ufeffmarked", "empty.txt": "", ".hidden.txt": "hidden",
+                   "_draft.txt": "draft", "_empty.txt": ""}
 
 
 def test_packed_records_cluster_and_validate(spark, tmp_path):
@@ -73,3 +78,45 @@ def test_packed_records_cluster_and_validate(spark, tmp_path):
     assert sorted(r.value for r in spark.read.text(clusters).collect()) == ["a.txt b.txt", "c.txt"]
     found = jobs.validate_clusters_job(spark, 5, packed, clusters, str(tmp_path / "verdicts"), packed=True)
     assert found == {"n_valid": 2, "n_invalid": 0, "n_set_aside": 0}
+
+
+def test_update_keeps_the_stored_corpus_and_clusters_current(spark, tmp_path):
+    """Two rounds of made-up files; the second one replaces a text and adds a copy."""
+    store, words = str(tmp_path / "store"), [f"w{i}" for i in range(120)]
+    first, second = tmp_path / "first", tmp_path / "second"
+    first.mkdir()
+    second.mkdir()
+    for name, text in (("a", words), ("b", words[:-1] + ["end"]), ("c", words[::-1])):
+        (first / f"{name}.txt").write_text(" ".join(text))
+    (second / "b.txt").write_text("something else")
+    (second / "d.txt").write_text(" ".join(words[::-1]))
+    (second / "bad.txt").write_bytes(b"\xa3")  # made up for the test: not valid UTF-8
+    found = jobs.update_job(spark, str(first), store)
+    assert found["merge"] == {"n_found": 3, "n_dropped": 0, "inserted": 3, "replaced": 0}
+    assert found["clusters"] == {"n_clusters": 2, "added": 2, "removed": 0, "valid": 2, "valid_any": 2, "valid_all": 2}
+    found = jobs.update_job(spark, str(second), store)
+    assert found["merge"] == {"n_found": 3, "n_dropped": 1, "inserted": 1, "replaced": 1}
+    assert found["clusters"] == {"n_clusters": 3, "added": 3, "removed": 2, "valid": 3, "valid_any": 3, "valid_all": 3}
+    corpus = {r.doc_id: (r.text[:9], r.source) for r in stored.read_latest(spark, f"{store}/corpus").collect()}
+    assert corpus == {"a.txt": ("w0 w1 w2 ", "incoming"), "b.txt": ("something", "incoming"),
+                      "c.txt": ("w119 w118", "incoming"), "d.txt": ("w119 w118", "incoming")}
+    lines = ["a.txt", "b.txt", "c.txt d.txt"]
+    assert sorted(r.value for r in spark.read.text(f"{store}/cluster_file").collect()) == lines
+    assert sorted(tuple(r.members) for r in stored.read_latest(spark, f"{store}/clusters").collect()) == [tuple(x.split()) for x in lines]
+    lists = spark.read.text(f"{store}/verdicts")
+    assert sorted(r.value for r in lists.where("verdict = 'valid_all' and outcome = 'passed'").collect()) == lines
+    assert lists.where("outcome = 'failed'").isEmpty()
+
+
+def test_articles_and_earlier_runs_are_written(spark, articles, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    corpus = clustering.current_corpus(spark, small_dir)
+    assert jobs.corpus_job(spark, articles, store)["n_docs"] == corpus.count()
+    kept = stored.read_latest(spark, f"{store}/corpus").select("doc_id", "text")
+    assert kept.exceptAll(corpus.select("doc_id", "text")).isEmpty()
+    figures = jobs.validate_runs_job(spark, small_dir, str(tmp_path / "lists"))
+    report = {r.run_id: r for r in validation.validation_report(spark, small_dir).collect()}
+    assert figures == {run: r.n_clusters - r.n_set_aside for run, r in report.items()}
+    lists = spark.read.text(str(tmp_path / "lists")).where("outcome = 'passed'").groupBy("run_id", "verdict").count().collect()
+    assert {(r.run_id, r.verdict): r["count"] for r in lists} == {
+        (run, v): r[f"n_{v}"] for run, r in report.items() for v in ("valid", "valid_any", "valid_all") if r[f"n_{v}"]}
