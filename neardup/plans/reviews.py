@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neardup.operators.centers import center_clusters
+from neardup.operators.cohesion import group_cohesion
 from neardup.plans import context
 from neardup.plans.duplicates import duplicate_groups
 
@@ -50,3 +51,9 @@ def disjoint_center_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, center_id, similarity, cluster_size)``: each document in one cluster, whose centre it matches."""
     m = context.matching(context.corpus(spark, tables_dir))
     return center_clusters(m.groups, m.matches)
+
+
+def duplicate_group_cohesion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(group_id, n_docs, n_matches, n_closed, n_open, closed_share)``: tight groups against chains of drifting copies."""
+    m = context.matching(context.corpus(spark, tables_dir))
+    return group_cohesion(m.groups, m.matches)
