@@ -198,3 +198,17 @@ def murmur3_32(data: bytes, seed: int) -> int:
     h = murmur3_matrix(_word_view(buf), np.array([0]), np.array([len(data)]),
                        np.array([seed], dtype=np.uint32))
     return int(h.view(np.int32)[0, 0])
+
+
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the tokens of normalized texts, one text after the other, and each text's number of tokens."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    held = texts.buffers()[2]
+    data = np.frombuffer(held, dtype=np.uint8)[offsets[0]: offsets[-1]] if held is not None else np.zeros(0, dtype=np.uint8)
+    valid = ~texts.is_null().to_numpy(zero_copy_only=False)
+    starts, lengths, counts = shingle_ranges(data, offsets - offsets[0], valid, 1)
+    words, seeds = _word_view(data), np.array([0x2545F491, 0x9E3779B9], dtype=np.uint32)
+    halves = [murmur3_matrix(words, starts[i: i + CHUNK], lengths[i: i + CHUNK], seeds) for i in range(0, len(starts), CHUNK)]
+    pairs = np.concatenate(halves).astype(np.uint64) if halves else np.zeros((0, 2), dtype=np.uint64)
+    return pairs[:, 0] << np.uint64(32) | pairs[:, 1], counts

@@ -18,6 +18,8 @@ from neardup.operators.clusters import group_edges
 from neardup.operators.components import component_labels
 from neardup.operators.copies import DistinctTexts, distinct_texts
 from neardup.operators.excerpts import containing_pairs
+from neardup.operators.passages import MIN_TOKENS
+from neardup.operators.passages import shared_passages as passages_of
 from neardup.plans import context
 
 
@@ -356,3 +358,8 @@ def document_nearest_neighbors(spark: SparkSession, tables_dir: str, top: int =
     return (per_doc.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= top)
             .select("doc_id", F.col("nb").alias("neighbor_id"), F.col("rank").cast("int"),
                     F.col("s").alias("similarity")))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str, min_tokens: int = MIN_TOKENS) -> DataFrame:
+    """``(doc_id, start_token, end_token, other_id, other_start, n_docs)``: long passages that another document holds word for word."""
+    return passages_of(context.corpus(spark, tables_dir).select("doc_id", "text"), min_tokens)
