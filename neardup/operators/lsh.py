@@ -7,6 +7,9 @@ signatures agree, and match when that share is strictly above the threshold.
 
 The bucket join is an equi-join on ``(band_idx, 64-bit hash of the band)``,
 re-checked on the band values, so a hash collision never creates a candidate.
+Buckets of many signatures are cut into blocks, and every two blocks are joined
+as a bucket of their own, so no task forms all pairs of a large family.
+
 Pairs are formed between signature groups (see ``signatures.SignatureGroups``)
 and expanded to documents only where a result lists documents.
 """
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from neardup import params
 from neardup.operators.signatures import SignatureGroups
+from neardup.session import saved
 
 
 def agreement_count(a, b) -> Column:
@@ -68,22 +72,45 @@ def _keyed_bands(ids: DataFrame, id_col: str, n: int, bands: int | list[int]) ->
     return rows.withColumn("bkey", F.xxhash64("band_idx", "band"))
 
 
+BUCKET = ["layout", "band_idx", "bkey"]
+# Signatures of one bucket that are joined at once.
+BLOCK = 4096
+
+
+def _in_blocks(rows: DataFrame, buckets: DataFrame, own: str, other: str, block: int) -> DataFrame:
+    """The rows with a ``block_<own>`` of their own, once for each ``block_<other>`` of the other side of their bucket.
+
+    ``buckets`` counts the rows of large buckets by side, as ``n_a`` and ``n_b``.
+    """
+    def blocks(side: str) -> Column:
+        return F.coalesce(F.ceil(F.col(f"n_{side}") / block), F.lit(1)).cast("int")
+
+    return rows.join(buckets, BUCKET, "left").withColumns({
+        f"block_{own}": F.pmod(F.xxhash64(own), blocks(own)).cast("int"),
+        f"block_{other}": F.explode(F.sequence(F.lit(0), blocks(other) - 1))}).drop("n_a", "n_b")
+
+
 def bucket_pairs(left: DataFrame, right: DataFrame | None, n: int = params.N,
-                 bands: int | list[int] = params.BANDS) -> DataFrame:
+                 bands: int | list[int] = params.BANDS, block: int = BLOCK) -> DataFrame:
     """Distinct id pairs sharing a bucket, with the number of shared band indices.
 
     ``left`` and ``right`` hold ``(id, signature)``.  With ``right`` None the
     pairs are within ``left`` and ordered ``a < b``; otherwise ``a`` comes from
     left and ``b`` from right.  With a list of band counts, the result carries
-    a ``layout`` column and holds the pairs of each layout.
+    a ``layout`` column and holds the pairs of each layout.  Buckets of more
+    than ``block`` signatures are joined in blocks.
     Returns ``(layout, a, b, n_shared)``.
     """
-    lb = _keyed_bands(left, "id", n, bands).select(
-        "layout", "band_idx", "bkey", F.col("id").alias("a"), F.col("band").alias("band_a"))
-    src = left if right is None else right
-    rb = _keyed_bands(src, "id", n, bands).select(
-        "layout", "band_idx", "bkey", F.col("id").alias("b"), F.col("band").alias("band_b"))
-    joined = lb.join(rb, ["layout", "band_idx", "bkey"]).where(F.col("band_a") == F.col("band_b"))
+    lb = _keyed_bands(left, "id", n, bands).select(*BUCKET, F.col("id").alias("a"), F.col("band").alias("band_a"))
+    rb = _keyed_bands(left if right is None else right, "id", n, bands).select(*BUCKET, F.col("id").alias("b"), F.col("band").alias("band_b"))
+    large_a, large_b = (rows.groupBy(*BUCKET).agg(F.count("*").alias(f"n_{side}")).where(F.col(f"n_{side}") > block)
+                        for rows, side in ((lb, "a"), (rb, "b")))
+    large = saved(large_a.withColumn("n_b", F.col("n_a")) if right is None else large_a.join(large_b, BUCKET, "full"), "large-buckets")
+    keys = BUCKET
+    if not large.isEmpty():
+        lb, rb = _in_blocks(lb, large, "a", "b", block), _in_blocks(rb, large, "b", "a", block)
+        keys = [*BUCKET, "block_a", "block_b"]
+    joined = lb.join(rb, keys).where(F.col("band_a") == F.col("band_b"))
     if right is None:
         joined = joined.where(F.col("a") < F.col("b"))
     return joined.groupBy("layout", "a", "b").agg(F.count("*").cast("int").alias("n_shared"))
