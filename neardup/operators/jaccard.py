@@ -34,6 +34,18 @@ def shingle_sets(docs: DataFrame, k: int = params.K, id_col: str = "doc_id",
     return tx.with_shingles(d, k, "_text", "sh").select("doc_id", F.array_distinct("sh").alias("sset"))
 
 
+def counted_shingle_sets(docs: DataFrame, k: int = params.K) -> DataFrame:
+    """``(id, sset)`` of ``doc_id, text``: a 64-bit item for each occurrence of a shingle, numbered among its equals.
+
+    The Jaccard similarity of two such sets is the sum of the smaller numbers of
+    occurrences of each shingle over the sum of the larger ones.
+    """
+    terms = tx.with_shingles(docs.select("doc_id", "text"), k, "text", "sh").select(F.col("doc_id").alias("id"), F.explode("sh").alias("term"))
+    counts = terms.groupBy("id", "term").agg(F.count("*").alias("n"))
+    items = counts.select("id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("i"), "term")
+    return items.groupBy("id").agg(F.collect_list(F.xxhash64("term", "i")).alias("sset"))
+
+
 def jaccard_columns(a: Column, b: Column) -> list[Column]:
     common = F.size(F.array_intersect(a, b)).cast("long")
     union = F.size(F.array_union(a, b)).cast("long")

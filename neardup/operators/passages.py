@@ -51,7 +51,7 @@ def _signs(tokens: np.ndarray, window: int) -> np.ndarray:
 
 
 def _repeat(batch: pa.RecordBatch, row: int, times: int, columns: list[str]) -> list[pa.Array]:
-    return [pa.array([batch[c][row].as_py()] * times, batch[c].type) for c in columns]
+    return [pa.repeat(batch[c][row], times) for c in columns]
 
 
 def _sign_rows(window: int) -> Callable:

@@ -21,6 +21,7 @@ from neardup.operators.excerpts import containing_pairs
 from neardup.operators.passages import MIN_TOKENS
 from neardup.operators.passages import shared_passages as passages_of
 from neardup.plans import context
+from neardup.session import saved
 
 
 def _pairs_inside(n) -> F.Column:
@@ -363,3 +364,14 @@ def document_nearest_neighbors(spark: SparkSession, tables_dir: str, top: int =
 def shared_passages(spark: SparkSession, tables_dir: str, min_tokens: int = MIN_TOKENS) -> DataFrame:
     """``(doc_id, start_token, end_token, other_id, other_start, n_docs)``: long passages that another document holds word for word."""
     return passages_of(context.corpus(spark, tables_dir).select("doc_id", "text"), min_tokens)
+
+
+def repeat_aware_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
+    """``(id_a, id_b, estimate)``: pairs whose shingles, counted with their repeats, are similar by ``threshold`` or more.
+
+    The similarity is exact up to collisions of 64-bit hashes. Equal texts are compared once.
+    """
+    texts = distinct_texts(context.corpus(spark, tables_dir))
+    pairs = jc.similar_set_pairs(saved(jc.counted_shingle_sets(texts.docs), "counted-shingles"), threshold, inclusive=True)
+    found = pairs.select(F.col("a").alias("id_a"), F.col("b").alias("id_b"), F.col("jaccard").alias("estimate"))
+    return texts.expanded(found.unionByName(texts.copies().select("id_a", "id_b", F.lit(1.0).alias("estimate"))))

@@ -1,12 +1,16 @@
-"""How duplicated the corpus was at the end of each month."""
+"""What earlier versions tell: how duplicated the corpus was at each month's end, and who still carries an old text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from neardup import params
+from neardup.operators import lsh
 from neardup.operators.components import component_labels
+from neardup.operators.signatures import minhash_signatures, signature_groups
 from neardup.plans import context
+from neardup.session import saved
 from neardup.sources.corpus import latest_versions
 
 
@@ -53,3 +57,38 @@ def duplication_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = counts.withColumn("n_groups", F.col("n_docs") - F.col("n_signed") + F.col("n_signed_groups"))
     redundant = F.when(F.col("n_docs") > 0, (F.col("n_docs") - F.col("n_groups")) / F.col("n_docs"))
     return counts.select("month", "n_docs", "n_matched", "n_groups", redundant.alias("share_redundant"))
+
+
+def superseded_texts(articles: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``(version, doc_id, text)``: texts that a document had before, each once; removed documents have old texts only."""
+    current = corpus.select("doc_id", F.col("text").alias("current"))
+    old = articles.where("text is not null").select("doc_id", "text").distinct().join(current, "doc_id", "left")
+    return old.where("current is null or text != current").select(
+        F.concat_ws("\u0001", "doc_id", F.sha2("text", 256)).alias("version"), "doc_id", "text")
+
+
+def superseded_text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, copy_id, removed, old_similarity, new_similarity)``: documents nearer to another one's old text than to its current one.
+
+    ``copy_id`` still carries what ``doc_id`` has since corrected, or has removed altogether.
+    """
+    n, threshold = params.N, params.THRESHOLD
+    corpus = context.corpus(spark, tables_dir)
+    old_texts = saved(superseded_texts(context.articles(spark, tables_dir), corpus), "superseded-texts")
+    signatures = saved(minhash_signatures(corpus), "signatures")
+    old = signature_groups(saved(minhash_signatures(old_texts, id_col="version"), "old-signatures"), n).saved()
+    new = signature_groups(signatures, n).saved()
+    left, right = (g.groups.select(F.col("gid").alias("id"), "signature") for g in (old, new))
+    pairs = lsh.bucket_pairs(left, right, n, params.lossless_bands(n, threshold)).select("a", "b")
+    near = lsh.score_pairs(pairs, left, right).where(F.col("agreements") >= params.min_agreements(n, threshold))
+
+    versions = old.members.withColumnRenamed("doc_id", "version").join(old_texts.select("version", "doc_id"), "version")
+    changed = near.join(versions.select(F.col("gid").alias("a"), "doc_id"), "a").groupBy("doc_id", "b").agg(F.max("agreements").alias("old"))
+    own = signatures.select("doc_id", F.col("signature").alias("own"), F.lit(True).alias("stored"))
+    compared = changed.join(own, "doc_id", "left").join(right.select(F.col("id").alias("b"), "signature"), "b")
+    # A current text without a token has no signature and agrees with nothing.
+    agreements = F.when(F.col("own").isNotNull(), lsh.agreement_count("own", "signature")).when(F.col("stored").isNotNull(), 0)
+    found = compared.withColumn("new", agreements).where("new is null or old > new")
+    copies = found.join(new.members.select(F.col("gid").alias("b"), F.col("doc_id").alias("copy_id")), "b").where("copy_id != doc_id")
+    return copies.select("doc_id", "copy_id", F.col("new").isNull().alias("removed"), (F.col("old") / n).alias("old_similarity"),
+                         (F.col("new") / n).alias("new_similarity"))

@@ -25,6 +25,8 @@ from neardup.plans.validation import judged_runs
 from neardup.session import saved
 from neardup.sources import clusterfiles, files, stored
 from neardup.sources.corpus import current_corpus, read_articles
+from neardup.streaming import packing
+from neardup.streaming.jobs import StreamPaths
 
 
 def _corpus(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
@@ -103,6 +105,25 @@ def pack_job(spark: SparkSession, source_dir: str, output: str) -> dict:
     return {"n_found": counts["n_found"], "n_dropped": counts["n_dropped"] or 0}
 
 
+def pack_new_job(spark: SparkSession, source_dir: str, store: str) -> dict:
+    """Pack the ``.txt`` files that a directory has gained since the last call; the figures count all files so far.
+
+    Files must be moved into the directory whole. Packed texts are under ``packed`` in the store, and paths of
+    undecodable files under ``packing/quarantine``.
+    """
+    side, listings = f"{store}/packing", f"{store}/packing/listings"
+    # Files that Spark's source skips reach the stream through listings of their own.
+    spark.createDataFrame([], packing.LISTING_SCHEMA).write.mode("append").parquet(listings)
+    unusual = files.unusual_files(spark, source_dir)
+    if unusual is not None:
+        unusual.join(saved(spark.read.parquet(listings).select("path"), "listed"), "path", "left_anti").select(
+            "path", "modification_time", "length", "content").write.mode("append").parquet(listings)
+    stream = packing.read_file_stream(spark, source_dir).unionByName(packing.read_listing_stream(spark, listings))
+    packing.run_file_packing(stream, source_dir, StreamPaths(f"{side}/checkpoint", f"{store}/packed", side))
+    return {"n_packed": packing.read_packed_files(spark, f"{store}/packed").count(),
+            "n_quarantined": spark.read.parquet(f"{side}/quarantine").count()}
+
+
 def directory_job(spark: SparkSession, source_dir: str, output: str, k: int = params.K) -> dict:
     """Pack a directory, count its vocabularies, cluster it and check the clusters, all from the packed records."""
     packed, clusters = f"{output}/packed", f"{output}/clusters"
@@ -197,6 +218,7 @@ def main(argv: list[str] | None = None) -> None:
         "shingle-counter": (shingle_counter_job, ["k", "corpus_path", "output"]),
         "validate-clusters": (validate_clusters_job, ["k", "corpus_path", "cluster_file", "output"]),
         "pack": (pack_job, ["source_dir", "output"]),
+        "pack-new": (pack_new_job, ["source_dir", "store"]),
         "directory": (directory_job, ["source_dir", "output"]),
         "audit": (audit_job, ["source_dir", "articles_path", "output"]),
         "corpus": (corpus_job, ["articles_path", "store"]),

@@ -58,15 +58,11 @@ def pack_counts(listing: DataFrame, source_dir: str) -> DataFrame:
     return d.agg(F.count("*").alias("n_found"), F.sum((~F.col("valid")).cast("long")).alias("n_dropped"))
 
 
-def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``(path, modification_time, length, content)`` of the ``.txt`` files of a real directory.
-
-    ``path`` is the file's name under ``source_dir`` as given, so relative
-    folders and ones without a scheme work too. Subfolders are not read.
+def unusual_files(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The listing of the ``.txt`` files that Spark's file source skips: empty ones and names starting with ``_`` or ``.``.
 
-    Spark's file source skips empty files and names starting with ``_`` or
-    ``.``. Empty files are added from the folder's listing. Hidden ones are
-    copied to the shared scratch folder under names that Spark reads.
+    Hidden files are copied to the shared scratch folder under names that Spark
+    reads. The result is None if there are no such files.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path
     conf = spark._jsc.hadoopConfiguration()
@@ -75,11 +71,8 @@ def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     unusual = [(f.getPath(), f.getPath().getName(), f.getLen(), f.getModificationTime())
                for f in system.listStatus(path(source_dir)) if f.isFile() and f.getPath().getName().endswith(".txt")
                and (f.getLen() == 0 or f.getPath().getName()[0] in "._")]
-    columns = [F.concat(F.lit(source_dir.rstrip("/") + "/"), F.col("name")).alias("path"), "modification_time", "length", "content"]
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(source_dir).where("length > 0").select(
-        file_name("path").alias("name"), F.col("modificationTime").alias("modification_time"), "length", "content").select(*columns)
     if not unusual:
-        return listing
+        return None
     hidden = scratch_path(spark, "hidden-files")
     target = path(hidden).getFileSystem(conf)
     target.mkdirs(path(hidden))
@@ -89,9 +82,25 @@ def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     known = spark.createDataFrame([(f"{i}.txt", name, size, time) for i, (_, name, size, time) in enumerate(unusual)],
                                   "copy string, name string, length long, time long")
     contents = spark.read.format("binaryFile").load(hidden).select(file_name("path").alias("copy"), "content")
-    added = known.join(contents, "copy", "left").select("name", F.timestamp_millis("time").alias("modification_time"), "length",
-                                                        F.coalesce("content", F.lit("").cast("binary")).alias("content"))
-    return listing.unionByName(added.select(*columns))
+    return known.join(contents, "copy", "left").select(path_in(source_dir, "name"), F.timestamp_millis("time").alias("modification_time"), "length",
+                                                       F.coalesce("content", F.lit("").cast("binary")).alias("content"))
+
+
+def path_in(source_dir: str, name) -> F.Column:
+    """The ``path`` of a file name under ``source_dir`` as given."""
+    return F.concat(F.lit(source_dir.rstrip("/") + "/"), F.col(name) if isinstance(name, str) else name).alias("path")
+
+
+def read_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``(path, modification_time, length, content)`` of the ``.txt`` files of a real directory.
+
+    ``path`` is the file's name under ``source_dir`` as given, so relative
+    folders and ones without a scheme work too. Subfolders are not read.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(source_dir).where("length > 0").select(
+        path_in(source_dir, file_name("path")), F.col("modificationTime").alias("modification_time"), "length", "content")
+    unusual = unusual_files(spark, source_dir)
+    return listing if unusual is None else listing.unionByName(unusual)
 
 
 def write_packed(docs: DataFrame, path: str) -> None:
