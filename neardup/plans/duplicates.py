@@ -18,8 +18,10 @@ from neardup.operators.clusters import group_edges
 from neardup.operators.components import component_labels
 from neardup.operators.copies import DistinctTexts, distinct_texts
 from neardup.operators.excerpts import containing_pairs
+from neardup.operators.hierarchy import joining_levels
 from neardup.operators.passages import MIN_TOKENS
 from neardup.operators.passages import shared_passages as passages_of
+from neardup.operators.signatures import SignatureGroups, minhash_signatures, signature_groups
 from neardup.plans import context
 from neardup.session import saved
 
@@ -323,30 +325,36 @@ def excerpt_sources(spark: SparkSession, tables_dir: str, k: int = params.K) ->
         "doc_id", F.col("best.id_b").alias("source_id"), "best.containment", "best.jaccard")
 
 
-def document_nearest_neighbors(spark: SparkSession, tables_dir: str, top: int = 5,
-                               min_similarity: float = 0.5) -> DataFrame:
-    """``(doc_id, neighbor_id, rank, similarity)``: each document's most similar others.
+def close_groups(groups: SignatureGroups, agreements: int) -> DataFrame:
+    """``(a, b, agreements)``: all pairs of groups whose signatures agree in at least so many positions.
 
     A signature counts as a set of positions with their values.  Two that
     agree in enough positions share one of the rarest of these, so values that
     a common passage puts into many signatures are hardly ever joined on.
-    Per signature group only its ``top + 1``
-    least ids and each neighbouring group's ``top`` least ids can rank, so
-    no group is expanded into pairs.
     """
-    m = context.matching(context.corpus(spark, tables_dir))
-    need = next(a for a in range(m.n + 1) if a / m.n >= min_similarity)
-    ids = m.groups.groups.select(F.col("gid").alias("id"), "signature")
+    ids = groups.groups.select(F.col("gid").alias("id"), "signature")
     items = (ids.select("id", F.posexplode("signature").alias("position", "value"))
-             .select("id", F.lit(m.n).alias("size"), F.xxhash64("position", "value").alias("h")))
-    rarest = jc.rarest_items(items, need / m.n)
+             .select("id", F.lit(groups.n).alias("size"), F.xxhash64("position", "value").alias("h")))
+    rarest = jc.rarest_items(items, agreements / groups.n)
     near = (rarest.select("h", F.col("id").alias("a")).join(rarest.select("h", F.col("id").alias("b")), "h")
             .where("a < b").select("a", "b").distinct())
-    pairs = lsh.score_pairs(near, ids).where(F.col("agreements") >= need)
-    sim = pairs.select("a", "b", lsh.similarity_of("agreements", m.n).alias("s"))
+    return lsh.score_pairs(near, ids).where(F.col("agreements") >= agreements)
+
+
+def document_nearest_neighbors(spark: SparkSession, tables_dir: str, top: int = 5,
+                               min_similarity: float = 0.5) -> DataFrame:
+    """``(doc_id, neighbor_id, rank, similarity)``: each document's most similar others.
+
+    Per signature group only its ``top + 1``
+    least ids and each neighbouring group's ``top`` least ids can rank, so
+    no group is expanded into pairs.
+    """
+    groups = signature_groups(saved(minhash_signatures(context.corpus(spark, tables_dir)), "signatures")).saved()
+    pairs = close_groups(groups, next(a for a in range(groups.n + 1) if a / groups.n >= min_similarity))
+    sim = pairs.select("a", "b", lsh.similarity_of("agreements", groups.n).alias("s"))
     both = sim.unionByName(sim.select(F.col("b").alias("a"), F.col("a").alias("b"), "s"))
     by_id = Window.partitionBy("gid").orderBy("doc_id")
-    least_ids = (m.groups.members.withColumn("r", F.row_number().over(by_id))
+    least_ids = (groups.members.withColumn("r", F.row_number().over(by_id))
                  .where(F.col("r") <= top + 1))
     own = least_ids.select("gid", F.col("doc_id").alias("nb"), F.lit(1.0).alias("s"))
     other = (both.join(least_ids.where(F.col("r") <= top).select(F.col("gid").alias("b"), F.col("doc_id").alias("nb")), "b")
@@ -354,13 +362,26 @@ def document_nearest_neighbors(spark: SparkSession, tables_dir: str, top: int =
     order = Window.partitionBy("gid").orderBy(F.col("s").desc(), F.col("nb"))
     cands = (own.unionByName(other).withColumn("r", F.row_number().over(order))
              .where(F.col("r") <= top + 1).select("gid", "nb", "s"))
-    per_doc = (m.groups.members.join(cands, "gid").where(F.col("nb") != F.col("doc_id")))
+    per_doc = (groups.members.join(cands, "gid").where(F.col("nb") != F.col("doc_id")))
     rank = Window.partitionBy("doc_id").orderBy(F.col("s").desc(), F.col("nb"))
     return (per_doc.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= top)
             .select("doc_id", F.col("nb").alias("neighbor_id"), F.col("rank").cast("int"),
                     F.col("s").alias("similarity")))
 
 
+def duplicate_hierarchy(spark: SparkSession, tables_dir: str, least: int = 50) -> DataFrame:
+    """``(doc_id, joined_id, level)``: where each document joins an earlier one as the similarity asked for falls.
+
+    ``level`` is the highest number of agreeing signature positions, from ``least`` on, at which links lead from the
+    document to one with a lesser id, and ``joined_id`` the least id reached there. Following ``joined_id`` through
+    rows of a level and above gives the duplicate groups at that level, so a threshold can be chosen afterwards.
+    """
+    groups = signature_groups(saved(minhash_signatures(context.corpus(spark, tables_dir)), "signatures")).saved()
+    joined = joining_levels(close_groups(groups, least).withColumnRenamed("agreements", "level"), least, groups.n)
+    copies = groups.members.where("doc_id != gid").select("doc_id", F.col("gid").alias("joined_id"), F.lit(groups.n).alias("level"))
+    return copies.unionByName(joined.withColumnRenamed("id", "doc_id"))
+
+
 def shared_passages(spark: SparkSession, tables_dir: str, min_tokens: int = MIN_TOKENS) -> DataFrame:
     """``(doc_id, start_token, end_token, other_id, other_start, n_docs)``: long passages that another document holds word for word."""
     return passages_of(context.corpus(spark, tables_dir).select("doc_id", "text"), min_tokens)

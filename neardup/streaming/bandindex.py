@@ -72,13 +72,17 @@ class BandIndex:
             "signature").dropDuplicates(["aid"]), "arrivals")
         keys = rows.select(F.col("gid").alias("key"))
         fresh = saved(rows.join(self.arrivals.of(keys, batch - 1), "aid", "left_anti"), "fresh-arrivals")
-        new = saved(fresh.select("gid", "signature").dropDuplicates(["gid"]).join(
-            self.groups.of(keys, batch - 1), "gid", "left_anti"), "new-groups")
-        self.groups.write(new, batch)
+        self.add_groups(fresh.select("gid", "signature"), batch)
         self.arrivals.write(fresh.drop("signature"), batch)
-        self._match(new, batch)
         return fresh.drop("signature")
 
+    def add_groups(self, rows: DataFrame, batch: int) -> None:
+        """Add the groups of ``gid, signature`` rows that no earlier batch holds, with their bands and matches."""
+        known = self.groups.of(rows.select(F.col("gid").alias("key")), batch - 1)
+        new = saved(rows.dropDuplicates(["gid"]).join(known, "gid", "left_anti"), "new-groups")
+        self.groups.write(new, batch)
+        self._match(new, batch)
+
     def _match(self, new: DataFrame, batch: int) -> None:
         """Match new groups with each other and with those of earlier batches, through shared bands."""
         n_bands = params.lossless_bands(self.n, self.threshold)
@@ -95,17 +99,20 @@ class BandIndex:
         ends = F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))
         self.matches.write(found.select(ends.alias("e"), "agreements").select("e.*", "agreements"), batch)
 
+    def reach(self, changed: DataFrame, batch: int) -> DataFrame:
+        """``src, dst, agreements``: all matches of the groups in ``gid`` and of their neighbours, each group itself included."""
+        own = changed.select(F.col("gid").alias("key")).distinct()
+        near = self.matches.of(own, batch).select(F.col("dst").alias("key"))
+        asked = saved(own.union(near).distinct(), "asked-groups")
+        return saved(self.matches.of(asked, batch).unionByName(
+            asked.select(F.col("key").alias("src"), F.col("key").alias("dst"), F.lit(self.n).alias("agreements"))), "reach")
+
     def changed_alerts(self, fresh: DataFrame, batch: int) -> DataFrame:
         """First earlier matches (see ``alerts.first_earlier_matches``) that the fresh arrivals of a batch bring.
 
         Those are the matches of the fresh arrivals, and those of earlier ones that a fresh one now comes before.
         """
-        own = fresh.select(F.col("gid").alias("key")).distinct()
-        near = self.matches.of(own, batch).select(F.col("dst").alias("key"))
-        asked = saved(own.union(near).distinct(), "asked-groups")
-        reach = self.matches.of(asked, batch).unionByName(
-            asked.select(F.col("key").alias("src"), F.col("key").alias("dst"), F.lit(self.n).alias("agreements")))
-        reach = saved(reach, "reach")
+        reach = self.reach(fresh, batch)
         members = saved(self.arrivals.of(reach.select(F.col("dst").alias("key")), batch), "members")
         found = matches_in_reach(reach, members, self.n)
         ids = fresh.select("aid")

@@ -4,13 +4,14 @@ import collections
 import datetime
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from neardup.operators.alerts import earliest_alert_per_arrival, first_earlier_matches
 from neardup.plans import clustering
-from neardup.streaming import jobs
+from neardup.streaming import clusters, jobs
 from neardup.streaming.bandindex import KeyedTable
 from tests import brute_force as ref
 
@@ -91,6 +92,32 @@ def test_alerts_follow_late_arrivals_and_come_once(spark, log, run, small_dir, t
     assert spark.read.parquet(f"{paths.output}/batch=4").isEmpty()
 
 
+def _clusters(spark, path):
+    return sorted(tuple(r.members) for r in clusters.read_clusters(spark, path).collect())
+
+
+def test_clusters_follow_versions_and_removals(spark, log, run, small_dir, tmp_path):
+    """Newest rows come first. Then documents are removed, changed to copies of others, and brought again as they were."""
+    corpus = {r.doc_id: r.text for r in clustering.current_corpus(spark, small_dir).collect()}
+    paths = run(clusters.run_clusters)
+    assert _clusters(spark, paths.output) == ref.clusters(corpus)
+    linked = [c for c in ref.clusters(corpus) if len(c) > 1]
+    removed, copied, emptied = linked[0][0], linked[1][0], linked[2][-1]
+    later = max(log["ingested_at"].to_pylist()) + datetime.timedelta(days=1)
+    # Made-up versions: a removal, a copy of a document in another cluster, and a text without words.
+    texts = {removed: None, copied: corpus[linked[-1][0]], emptied: " "}
+    rows = [{"doc_id": d, "collection": None, "text": t, "published_at": None, "ingested_at": later} for d, t in texts.items()]
+    pq.write_table(pa.Table.from_pylist(rows, log.schema), tmp_path / "log" / "changes.parquet")
+    again = jobs.read_log_stream(spark, str(tmp_path / "log"), files_per_batch=1)
+    clusters.run_clusters(again, paths)
+    changed = {d: t for d, t in (corpus | texts).items() if t is not None}
+    assert _clusters(spark, paths.output) == ref.clusters(changed) != ref.clusters(corpus)
+    pq.write_table(log, tmp_path / "log" / "again.parquet")
+    clusters.run_clusters(again, paths)
+    assert _clusters(spark, paths.output) == ref.clusters(changed)
+    assert spark.read.parquet(f"{paths.output}/batch=5").isEmpty()
+
+
 def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "table"), "key", "key string, n int", folders=16)
     rows = spark.createDataFrame([(f"k{i}", i) for i in range(200)], table.schema)
