@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from neardup import params
 from neardup.operators import jaccard as jc
 from neardup.operators import lsh
-from neardup.operators.signatures import minhash_signatures
+from neardup.operators.signatures import minhash_signatures, signature_groups
+from neardup.operators.storymodel import story_probabilities, text_evidence, with_evidence
 from neardup.plans import context
+from neardup.session import saved
 
 
 def latest_verdicts(judgements: DataFrame) -> DataFrame:
@@ -61,13 +63,18 @@ def judge_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.when(F.col("n_scored") > 0, F.col("n_agree") / F.col("n_scored")).alias("agreement")))
 
 
+def _decided_pairs(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    """Pairs of these documents on which the judges have come to a verdict."""
+    c = judgement_consensus(spark, tables_dir).where(F.col("consensus").isNotNull())
+    ids = docs.select("doc_id")
+    return (c.join(ids.withColumnRenamed("doc_id", "id_a"), "id_a", "left_semi")
+            .join(ids.withColumnRenamed("doc_id", "id_b"), "id_b", "left_semi"))
+
+
 def judged_pairs(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
     """``(id_a, id_b, consensus, agreements, jaccard)`` for decided pairs of current documents."""
     docs = context.corpus(spark, tables_dir)
-    c = judgement_consensus(spark, tables_dir).where(F.col("consensus").isNotNull())
-    ids = docs.select("doc_id")
-    c = (c.join(ids.withColumnRenamed("doc_id", "id_a"), "id_a", "left_semi")
-         .join(ids.withColumnRenamed("doc_id", "id_b"), "id_b", "left_semi"))
+    c = _decided_pairs(spark, tables_dir, docs)
     judged = c.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct()
     docs = docs.join(judged, "doc_id", "left_semi")
     sigs = minhash_signatures(docs)
@@ -123,3 +130,17 @@ def fit_match_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = cum.withColumn("f1", F.when(denom > 0, 2 * F.col("tp") / denom))
     best = scored.agg(F.max("f1")).scalar()
     return scored.withColumn("best", F.coalesce(F.col("f1") == best, F.lit(False)))
+
+
+def learned_story_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id_a, id_b, consensus, score)``: how likely each judged or candidate pair carries the same story.
+
+    Candidates are the pairs that share a band of their signatures. ``consensus`` is null for pairs without a verdict.
+    """
+    docs = context.corpus(spark, tables_dir)
+    texts = saved(text_evidence(docs), "text-evidence")
+    judged = saved(_decided_pairs(spark, tables_dir, docs).select("id_a", "id_b", "consensus"), "decided-pairs")
+    groups = signature_groups(texts.select("doc_id", "signature")).saved()
+    candidates = lsh.expand_group_pairs(lsh.group_candidates(groups), groups, [], {})
+    pairs = candidates.union(judged.select("id_a", "id_b")).distinct().join(judged, ["id_a", "id_b"], "left")
+    return story_probabilities(with_evidence(pairs, texts)).select("id_a", "id_b", "consensus", "score")
