@@ -3,6 +3,7 @@
 import collections
 import datetime
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from neardup.operators.alerts import earliest_alert_per_arrival, first_earlier_matches
-from neardup.plans import clustering
+from neardup.plans import clustering, streams
+from neardup.sources.corpus import ARTICLES_SCHEMA
 from neardup.streaming import clusters, jobs
 from neardup.streaming.bandindex import KeyedTable
+from neardup.streaming.packing import LISTING_SCHEMA
 from tests import brute_force as ref
 
 
@@ -129,3 +132,24 @@ def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
         if int(file.parent.name.removeprefix("folder=")) not in own:
             file.write_bytes(b"made up, to show that nobody reads it")
     assert [tuple(r) for r in table.of(wanted, last=1).collect()] == [("k4", 4)]  # k5 is in a later batch
+
+
+@pytest.mark.parametrize("query", [
+    streams.streaming_ingest_counts,
+], ids=lambda query: query.__name__)
+def test_tables_kept_as_folders_of_files(spark, tmp_path, query):
+    at = datetime.datetime(2024, 5, 1, tzinfo=datetime.timezone.utc)
+    log = [(f"{i}.txt", "news", f"one two three four five six {i // 2}", at, at + datetime.timedelta(minutes=i)) for i in range(6)]
+    files = [(f"/data/incoming/{i}.txt", at, 3, b"abc") for i in range(6)]
+    tables = (("articles", log, ARTICLES_SCHEMA), ("incoming_files", files, LISTING_SCHEMA))
+    found = []
+    for kept_as in ("file", "folder"):
+        (tmp_path / kept_as).mkdir()
+        for name, rows, schema in tables:
+            table = tmp_path / kept_as / f"{name}.parquet"
+            written = tmp_path / f"{name}-{kept_as}" if kept_as == "file" else table
+            spark.createDataFrame(rows, schema).repartition(1 if kept_as == "file" else 3).write.parquet(str(written))
+            if kept_as == "file":
+                shutil.copy(next(written.glob("part-*")), table)
+        found.append(sorted(map(str, query(spark, str(tmp_path / kept_as)).collect())))
+    assert found[0] and found[0] == found[1]
