@@ -142,6 +142,7 @@ def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
     streams.streaming_signatures,
     streams.streaming_unigram_counts,
     streams.streaming_clusters,
+    streams.streaming_dedup_gate,
 ], ids=lambda query: query.__name__)
 def test_tables_kept_as_folders_of_files(spark, tmp_path, query):
     at = datetime.datetime(2024, 5, 1, tzinfo=datetime.timezone.utc)
