@@ -214,7 +214,7 @@ def approx_near_duplicate_pairs(spark: SparkSession, tables_dir: str, k: int = p
     """``(id_a, id_b, jaccard)``: every pair with exact Jaccard at least 0.9, with its exact value.
 
     The prefix-filtered join at 0.9 is exact for that bound and, at a higher
-    threshold, shorter prefixes make it cheaper than the 0.8 join.
+    threshold, fewer leading shingles make it cheaper than the 0.8 join.
     """
     return jc.similar_document_pairs(context.corpus(spark, tables_dir), 0.9, k, inclusive=True)
 
