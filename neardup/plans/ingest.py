@@ -11,7 +11,7 @@ from neardup.operators import validation as vd
 from neardup.operators.clusters import cluster_set
 from neardup.operators.signatures import minhash_signatures, signature_groups
 from neardup.plans import context
-from neardup.session import scratch_path
+from neardup.session import saved, scratch_path
 from neardup.sources import files
 
 INCOMING_DIR = "/data/incoming"
@@ -102,8 +102,7 @@ def match_files(packed: DataFrame, corpus: DataFrame, k: int = params.K) -> Data
     is never matched to the stored document of the same name.
     """
     n, threshold = params.N, params.THRESHOLD
-    fg = signature_groups(minhash_signatures(packed, k), n)
-    cg = signature_groups(minhash_signatures(corpus, k), n)
+    fg, cg = (signature_groups(saved(minhash_signatures(docs, k), "signatures"), n).saved() for docs in (packed, corpus))
     left = fg.groups.select(F.col("gid").alias("id"), "signature")
     right = cg.groups.select(F.col("gid").alias("id"), "signature")
     pairs = lsh.bucket_pairs(left, right, n, params.lossless_bands(n, threshold))
