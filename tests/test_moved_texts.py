@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from neardup.functions import minhash
 from neardup.plans.ingest import match_files
 
 
@@ -15,3 +16,10 @@ def test_files_are_matched_by_stored_signatures(spark):
     found = match_files(files, stored)
     assert "signature(" not in plan(found)
     assert [tuple(r) for r in found.collect()] == [("c", "a", 1.0)]
+
+
+def test_texts_are_signed_in_small_slices(monkeypatch):
+    sizes, whole = [], minhash._signatures_of_slice
+    monkeypatch.setattr(minhash, "_signatures_of_slice", lambda texts, *rest: sizes.append(texts.nbytes) or whole(texts, *rest))
+    signed = minhash.signatures_of_array(pa.array(["some words " * 20_000 + str(i) for i in range(12)]), 5, 2, 5)
+    assert len(signed) == 12 and max(sizes) < 2 << 20
