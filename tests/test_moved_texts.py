@@ -3,6 +3,7 @@
 import pyarrow as pa
 
 from neardup.functions import minhash
+from neardup.operators.jaccard import text_groups
 from neardup.plans.ingest import match_files
 
 
@@ -18,6 +19,14 @@ def test_files_are_matched_by_stored_signatures(spark):
     assert [tuple(r) for r in found.collect()] == [("c", "a", 1.0)]
 
 
+def test_equal_texts_are_grouped_in_one_pass(spark):
+    rows = [("b", "x  y"), ("a", "x y "), ("c", "x z"), ("e", None), ("d", " \t"), ("f", "")]
+    groups, members = text_groups(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert "Join" not in plan(groups)
+    assert {tuple(r) for r in groups.collect()} == {("a", "x y", 2), ("c", "x z", 1), ("d", None, 2), ("f", "", 1)}
+    assert {tuple(r) for r in members.collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("e", "d"), ("f", "f")}
+
+
 def test_texts_are_signed_in_small_slices(monkeypatch):
     sizes, whole = [], minhash._signatures_of_slice
     monkeypatch.setattr(minhash, "_signatures_of_slice", lambda texts, *rest: sizes.append(texts.nbytes) or whole(texts, *rest))
