@@ -257,7 +257,7 @@ def lsh_exact_agreement(spark: SparkSession, tables_dir: str, k: int = params.K)
     texts = distinct_texts(context.corpus(spark, tables_dir))
     m = context.matching(texts.docs, k)
     pairs = texts.counted(m.document_matches().select("id_a", "id_b")).unionByName(texts.copies())
-    matched = jc.pair_jaccard(pairs, jc.shingle_sets(texts.docs, k))
+    matched = jc.compared_sets(pairs, texts.shingle_sets(k), "id_a", "id_b")
     # Pairs agreeing in exactly m - 1 positions; bands lossless for that many agreements.
     at = params.min_agreements(m.n, m.threshold) - 1
     near = lsh.group_candidates(m.groups, params.agreement_threshold_bands(m.n, at))
@@ -275,12 +275,12 @@ def candidate_jaccard(texts: DistinctTexts, k: int = params.K, least: int = 0, m
 
     Only pairs with ``least`` to ``most`` agreements; a text with copies is paired with itself.
     """
-    m = context.matching(texts.docs, k)
+    groups = signature_groups(saved(minhash_signatures(texts.docs, k), "signatures")).saved()
     within = F.col("agreements").between(least, most)
-    found = lsh.group_candidates(m.groups, params.BANDS).where(within)
-    pairs = texts.counted(lsh.expand_group_pairs(found, m.groups, ["agreements"], {"agreements": F.lit(m.n)}))
-    pairs = pairs.unionByName(texts.copies().withColumn("agreements", F.lit(m.n))).where(within)
-    return jc.pair_jaccard(pairs, jc.shingle_sets(texts.docs, k))
+    found = lsh.group_candidates(groups, params.BANDS).where(within)
+    pairs = texts.counted(lsh.expand_group_pairs(found, groups, ["agreements"], {"agreements": F.lit(groups.n)}))
+    pairs = pairs.unionByName(texts.copies().withColumn("agreements", F.lit(groups.n))).where(within)
+    return jc.compared_sets(pairs, texts.shingle_sets(k), "id_a", "id_b").drop("size_a")
 
 
 def borderline_pairs(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:

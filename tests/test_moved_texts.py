@@ -3,7 +3,9 @@
 import pyarrow as pa
 
 from neardup.functions import minhash
+from neardup.operators.copies import distinct_texts
 from neardup.operators.jaccard import text_groups
+from neardup.plans.duplicates import candidate_jaccard
 from neardup.plans.ingest import match_files
 
 
@@ -27,6 +29,14 @@ def test_equal_texts_are_grouped_in_one_pass(spark):
     assert {tuple(r) for r in members.collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("e", "d"), ("f", "f")}
 
 
+def test_candidates_are_compared_by_stored_sets(spark):
+    rows = [("a", "a b c d e f g h"), ("b", "a b c d e f g h"), ("c", "a b c d e f g i")]
+    found = candidate_jaccard(distinct_texts(spark.createDataFrame(rows, "doc_id string, text string")), k=1)
+    assert "regexp_extract_all" not in plan(found)
+    copies = [r for r in found.collect() if r.id_a == r.id_b]
+    assert [(r.id_a, r.n_pairs, r.n_common, r.n_union, r.jaccard) for r in copies] == [("a", 1, 8, 8, 1.0)]
+
+
 def test_texts_are_signed_in_small_slices(monkeypatch):
     sizes, whole = [], minhash._signatures_of_slice
     monkeypatch.setattr(minhash, "_signatures_of_slice", lambda texts, *rest: sizes.append(texts.nbytes) or whole(texts, *rest))
