@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neardup.functions import minhash, runs
-from neardup.operators.jaccard import text_groups
+from neardup.operators.jaccard import text_groups_in_place
 from neardup.session import saved
 
 MIN_TOKENS = 50
@@ -116,7 +116,9 @@ def _copied_runs(texts: DataFrame, window: int) -> DataFrame:
     shared = signs.groupBy("sign").agg(F.count("*").alias("n")).where("n > 1").select("sign")
     known = signs.join(shared, "sign").groupBy("gid").agg(F.collect_list("sign").alias("signs"))
     near = texts.join(known, "gid", "left").where("signs is not null or n_docs > 1")
-    windows = saved(near.mapInArrow(_window_rows(window), "gid string, n_docs long, place long, window long, before long, after long"), "windows")
+    # Equal windows meet in one task, where they are compared and marked without being moved again.
+    windows = near.mapInArrow(_window_rows(window), "gid string, n_docs long, place long, window long, before long, after long").repartition(
+        "window").persist()
 
     def differs(side: str):
         return F.when((F.count(side) < F.count("*")) | (F.min(side) != F.max(side)), 1).otherwise(0)
@@ -137,9 +139,9 @@ def shared_passages(docs: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
     """
     if min_tokens < 2:
         raise ValueError(f"a passage has two tokens or more, got {min_tokens!r}")
-    groups, members = text_groups(docs)
+    groups, members = text_groups_in_place(docs)
     enough = F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) + 1 >= min_tokens
-    found = _copied_runs(saved(groups.where(enough), "texts"), min_tokens)
+    found = _copied_runs(groups.where(enough), min_tokens)
     holders = saved(found.groupBy("run", "gid").agg(F.min("start").alias("start"), F.max("n_docs").alias("n_docs")), "holders")
     place = F.struct("gid", "start")
     copied = saved(holders.groupBy("run").agg(F.sum("n_docs").alias("n_docs"), F.min(place).alias("least")).where("n_docs > 1"), "copied-runs")

@@ -4,7 +4,7 @@ import pyarrow as pa
 
 from neardup.functions import minhash
 from neardup.operators.copies import distinct_texts
-from neardup.operators.jaccard import text_groups
+from neardup.operators.jaccard import text_groups, text_groups_in_place
 from neardup.plans.duplicates import candidate_jaccard
 from neardup.plans.ingest import match_files
 
@@ -29,6 +29,14 @@ def test_equal_texts_are_grouped_in_one_pass(spark):
     assert {tuple(r) for r in members.collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("e", "d"), ("f", "f")}
 
 
+def test_texts_stay_in_place_when_grouped(spark):
+    rows = [("b", "x  y"), ("a", "x y "), ("c", "x z"), ("e", None), ("d", " \t"), ("f", "")]
+    groups, members = text_groups_in_place(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert "first(norm" not in plan(groups)
+    assert {tuple(r) for r in groups.collect()} == {("a", "x y", 2), ("c", "x z", 1), ("d", None, 2), ("f", "", 1)}
+    assert {tuple(r) for r in members.collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("e", "d"), ("f", "f")}
+
+
 def test_candidates_are_compared_by_stored_sets(spark):
     rows = [("a", "a b c d e f g h"), ("b", "a b c d e f g h"), ("c", "a b c d e f g i")]
     found = candidate_jaccard(distinct_texts(spark.createDataFrame(rows, "doc_id string, text string")), k=1)
