@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from neardup import params
@@ -95,23 +95,48 @@ def cluster_changes_after_ingest(spark: SparkSession, tables_dir: str) -> DataFr
                             cluster_set(after.groups, after.matches).members())
 
 
-def match_files(packed: DataFrame, corpus: DataFrame, k: int = params.K) -> DataFrame:
-    """``(file_id, doc_id, similarity)``: packed files that nearly duplicate stored documents.
+def _matching_groups(packed: DataFrame, corpus: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Members of the files' and of the documents' signature groups, and the matches ``(a, b, agreements)`` between these.
 
-    Both sides are grouped by signature and joined on lossless bands; a file
-    is never matched to the stored document of the same name.
+    Both sides are grouped by signature and joined on lossless bands.  Files are
+    dealt out first, as a listing may be stored in few pieces and signing is most of the work.
     """
     n, threshold = params.N, params.THRESHOLD
-    fg, cg = (signature_groups(saved(minhash_signatures(docs, k), "signatures"), n).saved() for docs in (packed, corpus))
+    fg, cg = (signature_groups(saved(minhash_signatures(docs, k), "signatures"), n).saved() for docs in (packed.repartition("doc_id"), corpus))
     left = fg.groups.select(F.col("gid").alias("id"), "signature")
     right = cg.groups.select(F.col("gid").alias("id"), "signature")
     pairs = lsh.bucket_pairs(left, right, n, params.lossless_bands(n, threshold))
     scored = lsh.score_pairs(pairs.select("a", "b"), left, right)
-    hits = scored.where(F.col("agreements") >= params.min_agreements(n, threshold))
-    out = (hits.join(fg.members.select(F.col("gid").alias("a"), F.col("doc_id").alias("file_id")), "a")
-           .join(cg.members.select(F.col("gid").alias("b"), "doc_id"), "b")
+    return fg.members, cg.members, scored.where(F.col("agreements") >= params.min_agreements(n, threshold))
+
+
+def match_files(packed: DataFrame, corpus: DataFrame, k: int = params.K) -> DataFrame:
+    """``(file_id, doc_id, similarity)``: packed files that nearly duplicate stored documents.
+
+    A file is never matched to the stored document of the same name.
+    """
+    file_members, members, hits = _matching_groups(packed, corpus, k)
+    out = (hits.join(file_members.select(F.col("gid").alias("a"), F.col("doc_id").alias("file_id")), "a")
+           .join(members.select(F.col("gid").alias("b"), "doc_id"), "b")
            .where(F.col("file_id") != F.col("doc_id")))
-    return out.select("file_id", "doc_id", lsh.similarity_of("agreements", n))
+    return out.select("file_id", "doc_id", lsh.similarity_of("agreements", params.N))
+
+
+def nearest_stored(packed: DataFrame, corpus: DataFrame, k: int = params.K) -> DataFrame:
+    """``(file_id, doc_id)``: the most similar match of each packed file that has one, ties to the least id.
+
+    Only the document of the file's own name is passed over, so the first two
+    documents of each group do, and copies are never listed as pairs.
+    """
+    file_members, members, hits = _matching_groups(packed, corpus, k)
+
+    def first_two(rows: DataFrame, key: str, *order) -> DataFrame:
+        return rows.withColumn("r", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where("r <= 2")
+
+    least = first_two(members, "gid", "doc_id").select(F.col("gid").alias("b"), "doc_id")
+    best = first_two(hits.join(least, "b"), "a", F.desc("agreements"), "doc_id").select(F.col("a").alias("gid"), "r", F.col("doc_id").alias("id"))
+    found = file_members.join(best, "gid").where("id != doc_id")
+    return found.groupBy(F.col("doc_id").alias("file_id")).agg(F.min_by("id", "r").alias("doc_id"))
 
 
 def match_incoming_files(spark: SparkSession, tables_dir: str, k: int = params.K) -> DataFrame:
@@ -128,9 +153,8 @@ def audit_files(listing: DataFrame, corpus: DataFrame, source_dir: str) -> DataF
     one nearly duplicates the file.
     """
     taken = files.decode_files(files.taken_files(listing.select("path", "content"), source_dir))
-    matches = match_files(taken.where("valid").select("doc_id", "text"), corpus)
-    best = matches.groupBy(F.col("file_id").alias("doc_id")).agg(
-        F.min(F.struct(-F.col("similarity"), F.col("doc_id").alias("id"))).getField("id").alias("duplicate_of"))
+    best = nearest_stored(taken.where("valid").select("doc_id", "text"), corpus).select(
+        F.col("file_id").alias("doc_id"), F.col("doc_id").alias("duplicate_of"))
     stored = corpus.select("doc_id", F.col("text").alias("stored"))
     outcome = (F.when(~F.col("valid"), "undecodable").when(F.col("stored").isNull(), "new")
                .when(F.col("text") == F.col("stored"), "unchanged").otherwise("replaced"))

@@ -6,7 +6,7 @@ from neardup.functions import minhash
 from neardup.operators.copies import distinct_texts
 from neardup.operators.jaccard import text_groups, text_groups_in_place
 from neardup.plans.duplicates import candidate_jaccard
-from neardup.plans.ingest import match_files
+from neardup.plans.ingest import match_files, nearest_stored
 
 
 def plan(df):
@@ -37,6 +37,16 @@ def test_texts_stay_in_place_when_grouped(spark):
     assert {tuple(r) for r in members.collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("e", "d"), ("f", "f")}
 
 
+def test_nearest_document_is_found_without_listing_copies(spark):
+    copied, near = "one two three four five six seven", " ".join(f"word{i}" for i in range(200))
+    stored = [("a", copied), ("b", copied), ("c", copied), ("k", near + " and eight more words at the end here"), ("m", near), ("n", near)]
+    files = [("a", copied), ("c", copied), ("m", near), ("x", copied), ("y", near), ("z", "nothing like the others at all")]
+    stored, files = (spark.createDataFrame(rows, "doc_id string, text string") for rows in (stored, files))
+    found = nearest_stored(files, stored)
+    assert "row_number" in plan(found)
+    assert {tuple(r) for r in found.collect()} == {("a", "b"), ("c", "a"), ("m", "n"), ("x", "a"), ("y", "m")}
+
+
 def test_candidates_are_compared_by_stored_sets(spark):
     rows = [("a", "a b c d e f g h"), ("b", "a b c d e f g h"), ("c", "a b c d e f g i")]
     found = candidate_jaccard(distinct_texts(spark.createDataFrame(rows, "doc_id string, text string")), k=1)
